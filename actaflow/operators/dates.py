@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 DATE_LABELS = {"iso": "yyyy-MM-dd", "dmy": "dd-MM-yyyy", "dm": "dd/MM", "dmy_slash": "dd/MM/yyyy"}
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
 def publication_day(ts: Column, offset_hours: int = 3) -> Column:
-    """Calendar day of ``ts`` shifted back by ``offset_hours``."""
-    return F.to_date(ts - F.make_dt_interval(F.lit(0), F.lit(offset_hours)))
+    """Calendar day of the UTC clock ``ts`` shifted back by ``offset_hours``.
+
+    Computed from the instant's epoch microseconds, so the result does not
+    depend on the session time zone.
+    """
+    shifted = F.unix_micros(ts) - F.lit(offset_hours * 3_600_000_000)
+    return F.date_from_unix_date(F.floor(shifted / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def previous_day(day: Column) -> Column:

@@ -107,3 +107,34 @@ def stream_digest_items(spark: SparkSession, root: str, out: str | None = None)
                                 base + "/current", base + "/items", base + "/checkpoint")
     q.awaitTermination()
     return jobs.read_items(spark, base + "/items")
+
+
+# --- reference SQL (DuckDB over the tables as views) -------------------------
+
+VALIDATED_ARTICLES_SQL = """
+WITH d AS (
+  SELECT DISTINCT article_id, captured_at, pub_date, relevancia, secao, data_pub, orgao, fulltext, url,
+         coalesce(CASE WHEN regexp_full_match(data_pub, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       THEN try_strptime(data_pub, '%Y-%m-%d') END,
+                  CASE WHEN regexp_full_match(data_pub, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                       THEN try_strptime(data_pub, '%d/%m/%Y') END)::DATE AS data_pub_date
+  FROM articles)
+SELECT *, coalesce(data_pub_date IS NOT NULL AND data_pub_date = pub_date AND fulltext IS NOT NULL, false) AS valid
+FROM d
+"""
+
+LOADED_RULES_SQL = "SELECT priority, regex, label, importance FROM label_rules"
+
+ROUNDTRIP_ARTICLES_SQL = "SELECT DISTINCT article_id, captured_at, orgao, fulltext, data_pub, url FROM articles"
+
+CURRENT_ARTICLES_SQL = """
+SELECT DISTINCT article_id, captured_at, pub_date, relevancia, identifica, secao, edicao, data_pub, orgao, ementa,
+       resumo, fulltext, assina, cargo, url
+FROM articles
+QUALIFY captured_at = max(captured_at) OVER (PARTITION BY article_id)
+"""
+
+CAPTURE_STREAM_COUNTS_SQL = """
+SELECT source, pub_date, count(DISTINCT item_id)::BIGINT AS total
+FROM capture_log WHERE pub_date IS NOT NULL GROUP BY source, pub_date
+"""

@@ -198,3 +198,85 @@ def publication_day(spark: SparkSession, root: str) -> DataFrame:
 def format_dates(spark: SparkSession, root: str) -> DataFrame:
     days = articles(spark, root).select("pub_date").distinct()
     return days.select("pub_date", *date_labels(F.col("pub_date")))
+
+
+# --- reference SQL (DuckDB over the tables as views) -------------------------
+
+RELEVANT_ARTICLES_SQL = """
+SELECT DISTINCT article_id, captured_at, relevancia, secao, pub_date, orgao, fulltext, url
+FROM articles WHERE relevancia >= 3
+"""
+
+HISTORY_ARTICLES_SQL = """
+SELECT DISTINCT article_id, captured_at, relevancia, data_pub, orgao, fulltext
+FROM articles
+WHERE relevancia >= 3 AND secao = 2
+  AND regexp_full_match(data_pub, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  AND try_strptime(data_pub, '%Y-%m-%d')::DATE > DATE '2021-01-01'
+"""
+
+DAY_ARTICLES_SQL = """
+SELECT DISTINCT article_id, captured_at, pub_date, secao, orgao
+FROM articles WHERE pub_date BETWEEN DATE '2021-03-04' AND DATE '2021-03-04'
+"""
+
+VETO_ARTICLES_SQL = """
+SELECT DISTINCT article_id, captured_at, pub_date, orgao
+FROM articles
+WHERE secao = 1 AND contains(orgao, 'Presidência da República') AND contains(lower(fulltext), 'decidi vetar')
+"""
+
+# An act verb not followed by a conjugation suffix.  The engine has no
+# lookahead, so verb+suffix pairs are masked first (with a character that
+# cannot join two pieces into a new verb) and plain verbs searched after.
+ROUTED_ARTICLES_SQL = """
+SELECT DISTINCT article_id, captured_at,
+       regexp_matches(regexp_replace(fulltext, '(?i)(nomear|designar|exonerar|dispensar)(am|á|ão|em)', chr(1), 'g'),
+                      '(?i)(nomear|designar|exonerar|dispensar)') AS has_act
+FROM articles WHERE fulltext IS NOT NULL
+"""
+
+TRUNCATED_TEXT_SQL = """
+SELECT DISTINCT article_id, captured_at,
+       CASE WHEN length(fulltext) > 400 THEN substr(fulltext, 1, 400) || '...' ELSE fulltext END AS text,
+       length(fulltext)::INTEGER AS n_chars
+FROM articles WHERE fulltext IS NOT NULL
+"""
+
+IMPORTANCE_SCORE_SQL = """
+SELECT DISTINCT article_id, captured_at, fulltext AS text,
+       (CASE WHEN contains(fulltext, '(DAS 6)') THEN 6 WHEN contains(fulltext, '(DAS 5)') THEN 5
+             WHEN contains(fulltext, '(DAS 4)') THEN 4 WHEN contains(fulltext, '(FCPE 6)') THEN 6
+             WHEN contains(fulltext, '(FCPE 5)') THEN 5 WHEN contains(fulltext, '(FCPE 4)') THEN 4
+             WHEN contains(fulltext, '(CGE I)') THEN 5 WHEN contains(fulltext, '(CGE II)') THEN 4 ELSE 0 END)::INTEGER
+         AS importance
+FROM articles WHERE fulltext IS NOT NULL
+"""
+
+FIRST_MATCH_LABEL_SQL = """
+WITH a AS (SELECT DISTINCT article_id, captured_at, orgao FROM articles)
+SELECT a.article_id, a.captured_at, a.orgao,
+       arg_min(r.label, r.priority) AS label, arg_min(r.importance, r.priority)::INTEGER AS importance
+FROM a LEFT JOIN label_rules r ON regexp_matches(a.orgao, r.regex)
+GROUP BY a.article_id, a.captured_at, a.orgao
+"""
+
+MINISTER_RULES_SQL = """
+SELECT priority, replace(regex, 'Ministério', 'Ministr[ao] de Estado') AS regex, label, importance
+FROM label_rules WHERE contains(regex, 'Ministério')
+"""
+
+RULE_TABLE_SQL = "SELECT priority, regex, label, importance FROM label_rules"
+
+CAPTURE_DAYS_SQL = """
+SELECT DISTINCT article_id, captured_at,
+       CAST(captured_at - INTERVAL 3 HOUR AS DATE) AS day,
+       CAST(captured_at - INTERVAL 3 HOUR AS DATE) - 1 AS prev_day
+FROM articles
+"""
+
+DATE_LABELS_SQL = """
+SELECT DISTINCT pub_date, strftime(pub_date, '%Y-%m-%d') AS iso, strftime(pub_date, '%d-%m-%Y') AS dmy,
+       strftime(pub_date, '%d/%m') AS dm, strftime(pub_date, '%d/%m/%Y') AS dmy_slash
+FROM articles
+"""

@@ -138,3 +138,30 @@ def unlabelled_agencies(spark: SparkSession, root: str) -> DataFrame:
     counts = cur.groupBy("orgao").agg(F.count(F.lit(1)).alias("n_articles"))
     label = first_match_label(F.col("orgao"), rules_list(spark, root))
     return counts.where(label.isNull()).select("orgao", "n_articles")
+
+
+# --- reference SQL (DuckDB over the tables as views) -------------------------
+
+ROUTE_COUNTS_SQL = """
+WITH cur AS (
+  SELECT * FROM articles
+  QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY captured_at DESC) = 1)
+SELECT pub_date, secao, count(*)::BIGINT AS n_articles,
+       count(*) FILTER (WHERE has_act)::BIGINT AS n_act, count(*) FILTER (WHERE NOT has_act)::BIGINT AS n_other
+FROM (
+  SELECT pub_date, secao,
+         regexp_matches(regexp_replace(fulltext, '(?i)(nomear|designar|exonerar|dispensar)(am|á|ão|em)', chr(1), 'g'),
+                        '(?i)(nomear|designar|exonerar|dispensar)') AS has_act
+  FROM cur WHERE relevancia >= 3 AND fulltext IS NOT NULL)
+GROUP BY pub_date, secao
+"""
+
+UNLABELLED_AGENCIES_SQL = """
+WITH cur AS (
+  SELECT * FROM articles
+  QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY captured_at DESC) = 1)
+SELECT orgao, count(*)::BIGINT AS n_articles
+FROM cur
+WHERE orgao IS NOT NULL AND NOT EXISTS (SELECT 1 FROM label_rules r WHERE regexp_matches(cur.orgao, r.regex))
+GROUP BY orgao
+"""

@@ -143,3 +143,94 @@ def capture_funnel(spark: SparkSession, root: str, tables: dict[str, str] | None
     if failed_days is not None:
         grid = FN.mark_failed_days(grid, failed_days)
     return grid.select(*FN.FUNNEL_COLUMNS)
+
+
+# --- reference SQL (DuckDB over the tables as views) -------------------------
+
+EDITION_COUNTS_SQL = """
+SELECT pub_date, secao, tipo_edicao, count(*)::BIGINT AS n FROM edition_rows GROUP BY pub_date, secao, tipo_edicao
+"""
+
+SORTED_EDITION_COUNTS_SQL = """
+SELECT pub_date, secao, tipo_edicao, count(*)::BIGINT AS n,
+       (row_number() OVER (PARTITION BY pub_date ORDER BY tipo_edicao DESC, secao))::INTEGER AS sort_pos
+FROM edition_rows GROUP BY pub_date, secao, tipo_edicao
+"""
+
+WAREHOUSE_BUCKETS_SQL = """
+SELECT pub_date,
+       count(*) FILTER (WHERE tipo_edicao = 'Ordinária' AND secao = 1)::BIGINT AS n_1,
+       count(*) FILTER (WHERE tipo_edicao = 'Ordinária' AND secao = 2)::BIGINT AS n_2,
+       count(*) FILTER (WHERE tipo_edicao = 'Ordinária' AND secao = 3)::BIGINT AS n_3,
+       count(*) FILTER (WHERE tipo_edicao = 'Extra')::BIGINT AS n_extra,
+       count(*) FILTER (WHERE tipo_edicao = 'Ordinária' AND secao IN (1, 2, 3) OR tipo_edicao = 'Extra')::BIGINT
+         AS total
+FROM edition_rows GROUP BY pub_date
+"""
+
+LOG_COUNTS_SQL = """
+SELECT source, pub_date, NULL::BIGINT AS n_1, NULL::BIGINT AS n_2, NULL::BIGINT AS n_3, NULL::BIGINT AS n_extra,
+       count(DISTINCT item_id)::BIGINT AS total
+FROM capture_log GROUP BY source, pub_date
+"""
+
+STORE_COUNTS_SQL = """
+WITH o AS (SELECT DISTINCT store, path FROM object_keys),
+p AS (
+  SELECT store,
+         try_strptime(nullif(regexp_extract(path, '(^|/)part_data_pub=([^/]*)', 2), ''), '%Y-%m-%d')::DATE AS pub_date,
+         CASE WHEN contains(path, 'part_secao=') THEN regexp_extract(path, '(^|/)part_secao=([^/]*)(/|$)', 2) END AS b
+  FROM o)
+SELECT store, pub_date,
+       count(*) FILTER (WHERE b = '1')::BIGINT AS n_1, count(*) FILTER (WHERE b = '2')::BIGINT AS n_2,
+       count(*) FILTER (WHERE b = '3')::BIGINT AS n_3, count(*) FILTER (WHERE b = 'e')::BIGINT AS n_extra,
+       count(*) FILTER (WHERE b IN ('1', '2', '3', 'e'))::BIGINT AS total
+FROM p GROUP BY store, pub_date
+"""
+
+LISTED_KEYS_SQL = """
+SELECT DISTINCT store, path FROM object_keys
+WHERE starts_with(path, 'raw/gazette/by-day/part_data_pub=2021-03-04/')
+"""
+
+CAPTURE_ITEMS_SQL = """
+SELECT DISTINCT item_id, source, url, pub_date, captured_at,
+       CASE WHEN json_valid(payload) AND json_type(payload, '$.secao') IN ('BIGINT', 'UBIGINT')
+            THEN json_extract(payload, '$.secao')::INTEGER END AS secao
+FROM capture_log
+"""
+
+TOTALS_WITHOUT_SECTION_3_SQL = """
+SELECT 'warehouse' AS stage, pub_date,
+       count(*) FILTER (WHERE tipo_edicao = 'Ordinária' AND secao IN (1, 2, 3) OR tipo_edicao = 'Extra')::BIGINT
+         AS total,
+       count(*) FILTER (WHERE tipo_edicao = 'Ordinária' AND secao IN (1, 2) OR tipo_edicao = 'Extra')::BIGINT
+         AS total_ex3
+FROM edition_rows GROUP BY pub_date
+UNION ALL
+SELECT source AS stage, pub_date, count(DISTINCT item_id)::BIGINT, count(DISTINCT item_id)::BIGINT
+FROM capture_log WHERE pub_date IS NOT NULL GROUP BY source, pub_date
+"""
+
+# Listing JSON: the element opened with id="params" up to the next closing
+# script tag, parsable when it is an object whose jsonArray is a list.
+LISTED_COUNTS_SQL = """
+WITH p AS (
+  SELECT pub_date, bucket,
+         regexp_extract(html, '(?s)<[^>]*\\sid="params"[^>]*>(.*?)</script>', 1) AS j
+  FROM listing_pages),
+q AS (
+  SELECT pub_date, bucket,
+         CASE WHEN j <> '' AND json_valid(j) AND json_type(j, '$.jsonArray') = 'ARRAY'
+              THEN json_array_length(j, '$.jsonArray') END AS n
+  FROM p)
+SELECT pub_date,
+       CASE WHEN bool_and(n IS NOT NULL) THEN coalesce(sum(n) FILTER (WHERE bucket = '1'), 0) END::BIGINT AS n_1,
+       CASE WHEN bool_and(n IS NOT NULL) THEN coalesce(sum(n) FILTER (WHERE bucket = '2'), 0) END::BIGINT AS n_2,
+       CASE WHEN bool_and(n IS NOT NULL) THEN coalesce(sum(n) FILTER (WHERE bucket = '3'), 0) END::BIGINT AS n_3,
+       CASE WHEN bool_and(n IS NOT NULL) THEN coalesce(sum(n) FILTER (WHERE bucket = 'e'), 0) END::BIGINT AS n_extra,
+       CASE WHEN bool_and(n IS NOT NULL)
+            THEN coalesce(sum(n) FILTER (WHERE bucket IN ('1', '2', '3', 'e')), 0) END::BIGINT AS total,
+       CASE WHEN bool_and(n IS NOT NULL) THEN 'ok' ELSE 'failed' END AS status
+FROM q GROUP BY pub_date
+"""

@@ -1,7 +1,46 @@
 """Reference SQL of the jobs whose result plain SQL can state, keyed by job
 name.  Each statement runs in DuckDB over the input tables registered as
-views under their names; tests compare it with the Spark job."""
+views under their names; tests compare it with the Spark job.  Jobs whose
+rules need regex features DuckDB lacks (lookarounds, Java flags) are checked
+by worked cases in the tests instead."""
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from actaflow.plans import archive as AR
+from actaflow.plans import articles as A
+from actaflow.plans import digest as D
+from actaflow.plans import funnel as FN
+from actaflow.plans import posts as P
+
+ORACLE_SQL: dict[str, str] = {
+    "select_relevant": A.RELEVANT_ARTICLES_SQL,
+    "select_history": A.HISTORY_ARTICLES_SQL,
+    "select_day": A.DAY_ARTICLES_SQL,
+    "phrase_search": A.VETO_ARTICLES_SQL,
+    "route_articles": A.ROUTED_ARTICLES_SQL,
+    "truncate_text": A.TRUNCATED_TEXT_SQL,
+    "score_importance": A.IMPORTANCE_SCORE_SQL,
+    "classify_first_match": A.FIRST_MATCH_LABEL_SQL,
+    "derive_rules": A.MINISTER_RULES_SQL,
+    "publication_day": A.CAPTURE_DAYS_SQL,
+    "format_dates": A.DATE_LABELS_SQL,
+    "count_routes": D.ROUTE_COUNTS_SQL,
+    "unlabelled_agencies": D.UNLABELLED_AGENCIES_SQL,
+    "count_editions": FN.EDITION_COUNTS_SQL,
+    "sort_editions": FN.SORTED_EDITION_COUNTS_SQL,
+    "pivot_buckets": FN.WAREHOUSE_BUCKETS_SQL,
+    "count_log": FN.LOG_COUNTS_SQL,
+    "count_files": FN.STORE_COUNTS_SQL,
+    "list_files": FN.LISTED_KEYS_SQL,
+    "scan_capture_log": FN.CAPTURE_ITEMS_SQL,
+    "total_excluding": FN.TOTALS_WITHOUT_SECTION_3_SQL,
+    "count_listing": FN.LISTED_COUNTS_SQL,
+    "thread_headers": P.THREAD_HEADERS_SQL,
+    "assign_link": P.FOOTER_LINKS_SQL,
+    "scan_articles": AR.VALIDATED_ARTICLES_SQL,
+    "load_rules": AR.LOADED_RULES_SQL,
+    "csv_roundtrip": AR.ROUNDTRIP_ARTICLES_SQL,
+    "upsert_articles": AR.CURRENT_ARTICLES_SQL,
+    "stream_capture_counts": AR.CAPTURE_STREAM_COUNTS_SQL,
+    "snapshot_or_load": A.RELEVANT_ARTICLES_SQL,
+}

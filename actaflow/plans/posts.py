@@ -119,3 +119,18 @@ def write_outbox(spark: SparkSession, root: str, out: str | None = None) -> Data
         .parquet(out)
     days = rows.select("pub_date").distinct()
     return back.join(days, "pub_date", "left_semi").select("pub_date", "send_order", "digest_id", "secao", "seq", "text")
+
+
+# --- reference SQL (DuckDB over the tables as views) -------------------------
+
+THREAD_HEADERS_SQL = """
+SELECT digest_id,
+       'DOU ' || strftime(pub_date, '%d/%m/%Y') || ' '
+       || CASE WHEN contains(split_part(body, chr(10) || chr(10), 1), 'Extra') THEN '- EXTRA ' ELSE '' END
+       || '- SEÇÃO ' || secao::VARCHAR || ' '
+       || CASE WHEN secao = 1 THEN '(atos normativos)' ELSE '(alterações de pessoal)' END
+       || chr(10) || '👇 (segue o fio)' AS header
+FROM digests
+"""
+
+FOOTER_LINKS_SQL = "SELECT digest_id, 'http://example.org/entrar' AS link FROM digests"
