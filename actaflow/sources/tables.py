@@ -45,8 +45,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job output.
 
     It is the folder named by ``spark.checkpoint.dir`` (or the one given to
-    ``setCheckpointDir``).  Only when none is configured, as in a local
-    session, a private folder is created and registered as checkpoint dir.
+    ``setCheckpointDir``).  Only a local-mode session without either gets a
+    private folder on its own machine; on a cluster a machine-local folder
+    would be invisible to the other executors, so a missing setting fails.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if base:
@@ -57,6 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir appends a per-application folder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     base = tempfile.mkdtemp(prefix="actaflow-")
     spark.sparkContext.setCheckpointDir(base)
     return base
