@@ -68,28 +68,45 @@ def pivot_buckets(rows: DataFrame, ordinary: str = "Ordinária", extra: str = "E
 
 # --- site ----------------------------------------------------------------------
 
+def listing_summary(pages: DataFrame) -> DataFrame:
+    """Per day: listed entries per bucket, the number of pages without
+    parsable params JSON and the first such page.  The page markup is
+    parsed once for both the counts and the failure report."""
+    parsed = parse_pages(pages).select("pub_date", "page_id", "bucket", F.size("entries").alias("n"),
+                                       F.col("entries").isNull().alias("bad"))
+    return parsed.groupBy("pub_date").agg(
+        *[_bucket_sum(F.col("bucket"), F.col("n"), n, c) for n, c in BUCKETS],
+        F.count_if(F.col("bad")).alias("n_bad"),
+        F.min(F.when(F.col("bad"), F.col("page_id"))).alias("first_bad"))
+
+
+def listing_counts(summary: DataFrame) -> DataFrame:
+    """Site counts from :func:`listing_summary`: a day with any unparsable
+    page gets null counts and status 'failed'."""
+    ok = F.col("n_bad") == 0
+    return summary.select("pub_date", *[F.when(ok, F.col(n)).alias(n) for n, _ in BUCKETS],
+                          F.when(ok, _total()).cast("long").alias("total"),
+                          F.when(ok, F.lit("ok")).otherwise(F.lit("failed")).alias("status"))
+
+
+def listing_failures(summary: DataFrame) -> DataFrame:
+    """Days of :func:`listing_summary` with an unparsable page, with an
+    error text naming how many pages failed and the first of them."""
+    msg = F.format_string(FAILED_PREFIX.format(stage="site")
+                          + "%d listing page(s) without parsable params JSON, first page_id %d",
+                          F.col("n_bad"), F.col("first_bad"))
+    return summary.where(F.col("n_bad") > 0).select("pub_date", msg.alias("error"))
+
+
 def count_listing(pages: DataFrame) -> DataFrame:
     """Listed entries per day and bucket.  A day with any unparsable page
     gets null counts and status 'failed'."""
-    parsed = parse_pages(pages).select("pub_date", "bucket", F.size("entries").alias("n"),
-                                       F.col("entries").isNull().alias("bad"))
-    agg = parsed.groupBy("pub_date").agg(
-        *[_bucket_sum(F.col("bucket"), F.col("n"), n, c) for n, c in BUCKETS],
-        F.max(F.col("bad").cast("int")).alias("_bad"))
-    ok = F.col("_bad") == 0
-    return agg.select("pub_date", *[F.when(ok, F.col(n)).alias(n) for n, _ in BUCKETS],
-                      F.when(ok, _total()).cast("long").alias("total"),
-                      F.when(ok, F.lit("ok")).otherwise(F.lit("failed")).alias("status"))
+    return listing_counts(listing_summary(pages))
 
 
 def failed_listing_days(pages: DataFrame) -> DataFrame:
     """Days having a page without parsable params JSON, with an error text."""
-    parsed = parse_pages(pages).where(F.col("entries").isNull())
-    agg = parsed.groupBy("pub_date").agg(F.count(F.lit(1)).alias("n_bad"), F.min("page_id").alias("first"))
-    msg = F.format_string(FAILED_PREFIX.format(stage="site")
-                          + "%d listing page(s) without parsable params JSON, first page_id %d",
-                          F.col("n_bad"), F.col("first"))
-    return agg.select("pub_date", msg.alias("error"))
+    return listing_failures(listing_summary(pages))
 
 
 def failed_stage_rows(pages: DataFrame) -> DataFrame:
@@ -141,22 +158,42 @@ def _stage_rows(df: DataFrame, stage_ord: int) -> DataFrame:
         *[F.col(c).cast("long") for c in COUNT_COLUMNS], "status", "error")
 
 
+SUMMARIES = {"pages": listing_summary, "log": count_log, "keys": count_files, "rows": pivot_buckets}
+
+
+def summarize(source: str, df: DataFrame) -> DataFrame:
+    """The one per-day aggregate of a source ('pages', 'log', 'keys' or
+    'rows') from which its stage rows and its days are both taken."""
+    return SUMMARIES[source](df)
+
+
+def stages_of(source: str, summary: DataFrame) -> dict[int, DataFrame]:
+    """Funnel rows of the stages fed by ``source``, from its summary."""
+    if source == "pages":
+        return {1: _stage_rows(listing_counts(summary), 1)}
+    if source == "log":
+        logs = summary.where(F.col("pub_date").isNotNull())
+        return {o: _stage_rows(logs.where(F.col("source") == src).drop("source"), o)
+                for o, src in LOG_STAGES.items()}
+    if source == "keys":
+        return {o: _stage_rows(summary.where(F.col("store") == store).drop("store"), o)
+                for o, store in STORE_STAGES.items()}
+    return {6: _stage_rows(summary, 6)}
+
+
+def days_of(summary: DataFrame) -> DataFrame:
+    """Publication days a source summary covers (every row of the source
+    lands in one of its groups, so these are the source's days)."""
+    return summary.select("pub_date").where(F.col("pub_date").isNotNull())
+
+
 def stage_counts(pages: DataFrame | None = None, log: DataFrame | None = None,
                  keys: DataFrame | None = None, rows: DataFrame | None = None) -> dict[int, DataFrame]:
     """Per-stage funnel rows for the sources supplied, keyed by stage_ord."""
     out: dict[int, DataFrame] = {}
-    if pages is not None:
-        out[1] = _stage_rows(count_listing(pages), 1)
-    if log is not None:
-        logs = count_log(log).where(F.col("pub_date").isNotNull())
-        for o, src in LOG_STAGES.items():
-            out[o] = _stage_rows(logs.where(F.col("source") == src).drop("source"), o)
-    if keys is not None:
-        files = count_files(keys)
-        for o, store in STORE_STAGES.items():
-            out[o] = _stage_rows(files.where(F.col("store") == store).drop("store"), o)
-    if rows is not None:
-        out[6] = _stage_rows(pivot_buckets(rows), 6)
+    for source, df in (("pages", pages), ("log", log), ("keys", keys), ("rows", rows)):
+        if df is not None:
+            out.update(stages_of(source, summarize(source, df)))
     return out
 
 

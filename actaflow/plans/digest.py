@@ -94,14 +94,18 @@ def build_digests(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_digest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build every day's bulletin, write one text file per section and day
-    under ``out`` (replacing only the days rebuilt) and return the bodies as
-    read back."""
+    under ``out`` (replacing only the days rebuilt) and return the bodies
+    written.
+
+    The bodies are materialised once and both the text files and the result
+    come from that copy, so the bulletins are built once, the files hold
+    exactly the returned rows, and the output tree, which grows by a folder
+    per day, is never listed back.
+    """
     out = out or output_dir(spark, "daily_digest", root)
-    bodies = build_digests(spark, root)
+    bodies = materialize(build_digests(spark, root), "daily_digest")
     write_texts(bodies, out)
-    days = bodies.select("secao", "pub_date")
-    back = read_texts(spark, out).join(days, ["secao", "pub_date"], "left_semi")
-    return back.select("pub_date", "secao", "body")
+    return bodies.select("pub_date", "secao", "body")
 
 
 def count_routes(spark: SparkSession, root: str) -> DataFrame:

@@ -120,20 +120,18 @@ def capture_funnel(spark: SparkSession, root: str, tables: dict[str, str] | None
     failed_days = None
     for src, name in tables.items():
         try:
-            df = _t(spark, root, name)
-            part = FN.stage_counts(**{src: df})
-            days = FN.source_days(**{src: df})
-            part = {o: materialize(d, "funnel_stage") for o, d in part.items()}
-            days = materialize(days, "funnel_days")
-            if src == "pages":
-                failed_days = materialize(FN.failed_listing_days(df), "funnel_failed_days")
+            # One scan and one small per-day aggregate per source, written
+            # out so that a failure surfaces here, inside this source's guard.
+            summary = materialize(FN.summarize(src, _t(spark, root, name)), "funnel_" + src)
         except Exception as exc:  # a stage that cannot be read must not stop the others
             log.warning("funnel source %s could not be read: %s", name, exc)
             for o in SOURCE_STAGES[src]:
                 failed[o] = FN.FAILED_PREFIX.format(stage=dict(FN.STAGES)[o]) + type(exc).__name__
             continue
-        stages.update(part)
-        day_parts.append(days)
+        stages.update(FN.stages_of(src, summary))
+        day_parts.append(FN.days_of(summary))
+        if src == "pages":
+            failed_days = FN.listing_failures(summary)
     if not day_parts:
         raise ValueError("no funnel source could be read")
     days = day_parts[0]
@@ -234,3 +232,123 @@ SELECT pub_date,
        CASE WHEN bool_and(n IS NOT NULL) THEN 'ok' ELSE 'failed' END AS status
 FROM q GROUP BY pub_date
 """
+
+# The funnel's stage rows: one CTE per stage source, stacked in stage order.
+# Site rows keep count_listing's status; their error is filled in only by
+# the full funnel.
+FUNNEL_STAGES_CTE = """
+WITH site_pages AS (
+  SELECT pub_date, bucket, page_id,
+         regexp_extract(html, '(?s)<[^>]*\\sid="params"[^>]*>(.*?)</script>', 1) AS j
+  FROM listing_pages),
+site_n AS (
+  SELECT pub_date, bucket, page_id,
+         CASE WHEN j <> '' AND json_valid(j) AND json_type(j, '$.jsonArray') = 'ARRAY'
+              THEN json_array_length(j, '$.jsonArray') END AS n
+  FROM site_pages),
+site AS (
+  SELECT pub_date, 1 AS stage_ord, 'site' AS stage,
+         CASE WHEN bool_and(n IS NOT NULL) THEN coalesce(sum(n) FILTER (WHERE bucket = '1'), 0) END AS n_1,
+         CASE WHEN bool_and(n IS NOT NULL) THEN coalesce(sum(n) FILTER (WHERE bucket = '2'), 0) END AS n_2,
+         CASE WHEN bool_and(n IS NOT NULL) THEN coalesce(sum(n) FILTER (WHERE bucket = '3'), 0) END AS n_3,
+         CASE WHEN bool_and(n IS NOT NULL) THEN coalesce(sum(n) FILTER (WHERE bucket = 'e'), 0) END AS n_extra,
+         CASE WHEN bool_and(n IS NOT NULL)
+              THEN coalesce(sum(n) FILTER (WHERE bucket IN ('1', '2', '3', 'e')), 0) END AS total,
+         CASE WHEN bool_and(n IS NOT NULL) THEN 'ok' ELSE 'failed' END AS status,
+         CASE WHEN NOT bool_and(n IS NOT NULL)
+              THEN printf('Failed site capture: %d listing page(s) without parsable params JSON, first page_id %d',
+                          count(*) FILTER (WHERE n IS NULL), min(page_id) FILTER (WHERE n IS NULL)) END AS failure
+  FROM site_n GROUP BY pub_date),
+items AS (SELECT DISTINCT item_id, source, pub_date FROM capture_log WHERE pub_date IS NOT NULL),
+logs AS (
+  SELECT pub_date, CASE source WHEN 'chatbot' THEN 2 ELSE 3 END AS stage_ord, source AS stage,
+         NULL AS n_1, NULL AS n_2, NULL AS n_3, NULL AS n_extra, count(*) AS total, 'ok' AS status,
+         NULL AS failure
+  FROM items WHERE source IN ('chatbot', 'capture') GROUP BY pub_date, source),
+objs AS (SELECT DISTINCT store, path FROM object_keys),
+obj_days AS (
+  SELECT store,
+         try_strptime(nullif(regexp_extract(path, '(^|/)part_data_pub=([^/]*)', 2), ''), '%Y-%m-%d')::DATE AS pub_date,
+         CASE WHEN contains(path, 'part_secao=') THEN regexp_extract(path, '(^|/)part_secao=([^/]*)(/|$)', 2) END AS b
+  FROM objs),
+stores AS (
+  SELECT pub_date, CASE store WHEN 's3' THEN 4 ELSE 5 END AS stage_ord, 'store_' || store AS stage,
+         count(*) FILTER (WHERE b = '1') AS n_1, count(*) FILTER (WHERE b = '2') AS n_2,
+         count(*) FILTER (WHERE b = '3') AS n_3, count(*) FILTER (WHERE b = 'e') AS n_extra,
+         count(*) FILTER (WHERE b IN ('1', '2', '3', 'e')) AS total, 'ok' AS status, NULL AS failure
+  FROM obj_days WHERE store IN ('s3', 'gcs') AND pub_date IS NOT NULL GROUP BY pub_date, store),
+warehouse AS (
+  SELECT pub_date, 6 AS stage_ord, 'warehouse' AS stage,
+         count(*) FILTER (WHERE tipo_edicao = 'Ordinária' AND secao = 1) AS n_1,
+         count(*) FILTER (WHERE tipo_edicao = 'Ordinária' AND secao = 2) AS n_2,
+         count(*) FILTER (WHERE tipo_edicao = 'Ordinária' AND secao = 3) AS n_3,
+         count(*) FILTER (WHERE tipo_edicao = 'Extra') AS n_extra,
+         count(*) FILTER (WHERE tipo_edicao = 'Ordinária' AND secao IN (1, 2, 3) OR tipo_edicao = 'Extra') AS total,
+         'ok' AS status, NULL AS failure
+  FROM edition_rows GROUP BY pub_date),
+stage_rows AS (
+  SELECT * FROM site UNION ALL SELECT * FROM logs UNION ALL SELECT * FROM stores UNION ALL SELECT * FROM warehouse),
+days AS (
+  SELECT pub_date FROM listing_pages UNION SELECT pub_date FROM capture_log WHERE pub_date IS NOT NULL
+  UNION SELECT pub_date FROM obj_days WHERE pub_date IS NOT NULL UNION SELECT pub_date FROM edition_rows),
+stage_names AS (
+  SELECT * FROM (VALUES (1, 'site'), (2, 'chatbot'), (3, 'capture'), (4, 'store_s3'), (5, 'store_gcs'),
+                        (6, 'warehouse')) t(stage_ord, stage)),
+grid AS (
+  SELECT d.pub_date, s.stage_ord, s.stage, r.stage_ord IS NOT NULL AS found, s.stage_ord IN (2, 3) AS is_log,
+         r.n_1, r.n_2, r.n_3, r.n_extra, r.total, r.status, r.failure
+  FROM days d CROSS JOIN stage_names s
+  LEFT JOIN stage_rows r ON r.pub_date = d.pub_date AND r.stage_ord = s.stage_ord),
+filled AS (
+  SELECT pub_date, stage_ord::INTEGER AS stage_ord, stage,
+         (CASE WHEN found THEN n_1 WHEN is_log THEN NULL ELSE 0 END)::BIGINT AS n_1,
+         (CASE WHEN found THEN n_2 WHEN is_log THEN NULL ELSE 0 END)::BIGINT AS n_2,
+         (CASE WHEN found THEN n_3 WHEN is_log THEN NULL ELSE 0 END)::BIGINT AS n_3,
+         (CASE WHEN found THEN n_extra WHEN is_log THEN NULL ELSE 0 END)::BIGINT AS n_extra,
+         (CASE WHEN found THEN total ELSE 0 END)::BIGINT AS total,
+         (CASE WHEN found THEN total ELSE 0 END - coalesce(CASE WHEN found THEN n_3 END, 0))::BIGINT AS total_ex3,
+         coalesce(status, 'ok') AS status, failure
+  FROM grid)
+"""
+
+# Stage rows as each stage reports them, without the grid of missing days.
+FUNNEL_STAGE_ROWS_SQL = FUNNEL_STAGES_CTE + """
+SELECT pub_date, stage_ord::INTEGER AS stage_ord, stage, n_1::BIGINT AS n_1, n_2::BIGINT AS n_2,
+       n_3::BIGINT AS n_3, n_extra::BIGINT AS n_extra, total::BIGINT AS total,
+       (total - coalesce(n_3, 0))::BIGINT AS total_ex3, status, NULL::VARCHAR AS error
+FROM stage_rows
+"""
+
+# Every day with its six stages; a stage without rows that day counts 0.
+FUNNEL_GRID_SQL = FUNNEL_STAGES_CTE + """
+SELECT pub_date, stage_ord, stage, n_1, n_2, n_3, n_extra, total, total_ex3, status, NULL::VARCHAR AS error
+FROM filled
+"""
+
+# The full funnel: the grid, with failed site days carrying null counts and
+# the error text.
+CAPTURE_FUNNEL_SQL = FUNNEL_STAGES_CTE + """
+SELECT pub_date, stage_ord, stage,
+       CASE WHEN failure IS NULL THEN n_1 END AS n_1, CASE WHEN failure IS NULL THEN n_2 END AS n_2,
+       CASE WHEN failure IS NULL THEN n_3 END AS n_3, CASE WHEN failure IS NULL THEN n_extra END AS n_extra,
+       CASE WHEN failure IS NULL THEN total END AS total, CASE WHEN failure IS NULL THEN total_ex3 END AS total_ex3,
+       CASE WHEN failure IS NULL THEN status ELSE 'failed' END AS status, failure AS error
+FROM filled
+"""
+
+# A failed site row for each day whose listing has an unparsable page.
+FAILED_SITE_ROWS_SQL = FUNNEL_STAGES_CTE + """
+SELECT pub_date, 1 AS stage_ord, 'site' AS stage, NULL::BIGINT AS n_1, NULL::BIGINT AS n_2, NULL::BIGINT AS n_3,
+       NULL::BIGINT AS n_extra, NULL::BIGINT AS total, NULL::BIGINT AS total_ex3, 'failed' AS status,
+       failure AS error
+FROM site WHERE failure IS NOT NULL
+"""
+
+# Display flags of the grid rows.
+FUNNEL_FLAGS_SQL = FUNNEL_STAGES_CTE + """
+SELECT pub_date, stage_ord, CASE WHEN total IS NULL THEN 'unavailable' ELSE 'ok' END AS status,
+       coalesce(n_1::VARCHAR, '-') AS shown_1, coalesce(n_2::VARCHAR, '-') AS shown_2,
+       coalesce(n_3::VARCHAR, '-') AS shown_3, coalesce(n_extra::VARCHAR, '-') AS shown_extra,
+       coalesce(total::VARCHAR, '-') AS shown_total
+FROM filled
+"""

@@ -35,6 +35,11 @@ ORACLE_SQL: dict[str, str] = {
     "scan_capture_log": FN.CAPTURE_ITEMS_SQL,
     "total_excluding": FN.TOTALS_WITHOUT_SECTION_3_SQL,
     "count_listing": FN.LISTED_COUNTS_SQL,
+    "union_stages": FN.FUNNEL_STAGE_ROWS_SQL,
+    "stage_grid": FN.FUNNEL_GRID_SQL,
+    "capture_funnel": FN.CAPTURE_FUNNEL_SQL,
+    "failed_stage_rows": FN.FAILED_SITE_ROWS_SQL,
+    "flag_counts": FN.FUNNEL_FLAGS_SQL,
     "thread_headers": P.THREAD_HEADERS_SQL,
     "assign_link": P.FOOTER_LINKS_SQL,
     "scan_articles": AR.VALIDATED_ARTICLES_SQL,

@@ -1,5 +1,5 @@
 """Each job with reference SQL gives the same rows as that SQL run in DuckDB
-over the same tables (order ignored)."""
+over the same tables (order ignored), on the small tables and on the odd ones."""
 
 import os
 
@@ -22,17 +22,25 @@ def job(name):
     raise KeyError(name)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
+def duck(root):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t + '.parquet')}')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
     return con
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, duck, sf001, name):
-    got = job(name)(spark, sf001)
+def test_matches_reference_sql(spark, duck, root, name):
+    got = job(name)(spark, root)
     cols = got.columns
     cur = duck.execute(ORACLE_SQL[name])
     assert [d[0] for d in cur.description] == cols
