@@ -21,13 +21,34 @@ def route_articles(df: DataFrame, text_col: str = "fulltext") -> DataFrame:
     return df.withColumn("has_act", T.has_act(F.col(text_col)))
 
 
-def split_acts(df: DataFrame, text_col: str = "fulltext") -> DataFrame:
+ACTS = "_acts"
+
+
+def with_act_array(df: DataFrame, text_col: str = "fulltext") -> DataFrame:
+    """Add the raw acts of ``text_col`` as an array column, in a projection
+    of its own so that the extraction runs once per article however often
+    later steps read the array."""
+    return df.withColumn(ACTS, T.split_act_texts(F.col(text_col)))
+
+
+def trimmed_acts(acts: Column, keep_low_rank: bool = True) -> Column:
+    """Array of ``struct(pos, text)``: each act trimmed at its first sentence
+    end, with its position in the text.  Without ``keep_low_rank`` the acts
+    holding only low rank codes are dropped, positions unchanged.  The
+    filter works on the array, so each act is trimmed once and tested on
+    the trimmed value, before any row is generated."""
+    arr = F.transform(acts, lambda a, i: F.struct(i.alias("pos"), T.trim_act_tail(a).alias("text")))
+    return arr if keep_low_rank else F.filter(arr, lambda x: T.keeps_rank(x["text"]))
+
+
+def split_acts(df: DataFrame, text_col: str = "fulltext", keep_low_rank: bool = True) -> DataFrame:
     """One row per act (``act_pos`` from 0 in text order), each act trimmed
-    at its first sentence end.  Rows without act verbs give no rows."""
+    at its first sentence end.  Rows without act verbs give no rows; with
+    ``keep_low_rank`` false, low-rank acts are dropped as well."""
     cols = [c for c in df.columns if c != text_col]
-    exploded = df.select(*cols, F.posexplode(T.split_act_texts(F.col(text_col))).alias("act_pos", "_act"))
-    return exploded.select(*cols, T.trim_act_tail(F.col("_act")).alias("text"),
-                           F.col("act_pos").cast("int"))
+    staged = with_act_array(df, text_col)
+    exploded = staged.select(*cols, F.inline(trimmed_acts(F.col(ACTS), keep_low_rank)))
+    return exploded.select(*cols, "text", F.col("pos").cast("int").alias("act_pos"))
 
 
 def drop_low_rank(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -58,7 +79,7 @@ def clean_acts(df: DataFrame, text_col: str = "fulltext") -> DataFrame:
     """Articles to cleaned acts: split (with tail trim), rank filter on the
     raw act, then the cleaning chain.  ``act_pos`` keeps its split position,
     so dropped acts leave gaps."""
-    return clean_act_text(drop_low_rank(split_acts(df, text_col)))
+    return clean_act_text(split_acts(df, text_col, keep_low_rank=False))
 
 
 def clean_other_text(col: Column, n: int = 400) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from actaflow.functions import rules as R
 from actaflow.functions import text as T
-from actaflow.operators.acts import clean_other_text, redact_numbers
+from actaflow.operators.acts import ACTS, clean_other_text, redact_numbers, trimmed_acts, with_act_array
 from actaflow.operators.articles import current_articles, relevant
 from actaflow.operators.classify import (Rule, derive_rule_list, first_match_label,
                                          reclassify, weight_of)
@@ -32,20 +32,24 @@ def candidate_articles(articles: DataFrame, extra: list[str] | None = None) -> D
 
 def raw_items(articles: DataFrame, rules: list[Rule], keep: list[str] | None = None,
               labelled_only: bool = False) -> DataFrame:
-    """Labelled raw items before cleaning: one row per act, or one per
-    article without acts (``kind`` 'act' / 'other')."""
+    """Labelled items before cleaning: one row per act that passes the rank
+    filter, already trimmed at its first sentence end, or one row per
+    article without acts (``kind`` 'act' / 'other').  An article whose acts
+    all hold low ranks gives no row."""
     keep = keep or []
     labelled = articles.withColumn("label", first_match_label(F.col("orgao"), rules))
     if labelled_only:
         labelled = labelled.where(F.col("label").isNotNull())
-    acts = T.split_act_texts(F.col("fulltext"))
-    pieces = F.when(F.size(acts) > 0,
-                    F.transform(acts, lambda a, i: F.struct(i.alias("pos"), F.lit("act").alias("kind"),
-                                                             a.alias("raw"))))
-    pieces = pieces.otherwise(F.array(F.struct(F.lit(0).alias("pos"), F.lit("other").alias("kind"),
-                                               F.col("fulltext").alias("raw"))))
+    staged = with_act_array(labelled, "fulltext")
+    acts = F.col(ACTS)
+    act_rows = F.transform(trimmed_acts(acts, keep_low_rank=False),
+                           lambda x: F.struct(x["pos"].alias("pos"), F.lit("act").alias("kind"),
+                                              x["text"].alias("text")))
+    other_row = F.array(F.struct(F.lit(0).alias("pos"), F.lit("other").alias("kind"),
+                                 F.col("fulltext").alias("text")))
+    pieces = F.when(F.size(acts) > 0, act_rows).otherwise(other_row)
     base = ["pub_date", "article_id", "secao", "label", "url"] + keep
-    return labelled.select(*base, F.inline(pieces)).withColumnRenamed("pos", "act_pos")
+    return staged.select(*base, F.inline(pieces)).withColumnRenamed("pos", "act_pos")
 
 
 def digest_items(articles: DataFrame, rules: list[Rule], keep: list[str] | None = None,
@@ -75,10 +79,8 @@ def digest_items(articles: DataFrame, rules: list[Rule], keep: list[str] | None
     text = F.col("text")
     # One pass for both kinds: each step is a CASE on the kind, so acts and
     # other articles flow through the same projections without a union.
-    trimmed = items.withColumn("text", F.when(is_act, T.trim_act_tail(F.col("raw"))).otherwise(F.col("raw")))
-    kept = trimmed.where(~is_act | T.keeps_rank(text))
-    step1 = kept.withColumn("text", F.when(is_act, T.standardize_ranks(T.conjugate_verbs(redact_numbers(text))))
-                            .otherwise(clean_other_text(text)))
+    step1 = items.withColumn("text", F.when(is_act, T.standardize_ranks(T.conjugate_verbs(redact_numbers(text))))
+                             .otherwise(clean_other_text(text)))
     step2 = step1.withColumn("text", F.when(is_act, T.simplify_by_act_type(text)).otherwise(text))
     step3 = step2.withColumn("text", F.when(is_act, T.remove_effective_dates(T.abbreviate_agencies(text)))
                              .otherwise(text))

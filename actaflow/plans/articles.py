@@ -87,7 +87,8 @@ def trim_act_tail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_low_rank(spark: SparkSession, root: str) -> DataFrame:
-    return A.drop_low_rank(acts(spark, root))
+    """Acts of every distinct capture without those holding only low ranks."""
+    return A.split_acts(texts(spark, root).select(*KEY, "fulltext"), keep_low_rank=False)
 
 
 def simplify_by_act_type(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from actaflow.operators.articles import current_articles, relevant
 from actaflow.operators.classify import first_match_label, weight_of
 from actaflow.plans.articles import articles, rules_list
 from actaflow.sources.tables import materialize, output_dir
-from actaflow.sources.textfiles import read_texts, write_texts
+from actaflow.sources.textfiles import write_texts
 
 
 def digest_items(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +125,7 @@ def senior_changes_by_agency(spark: SparkSession, root: str) -> DataFrame:
     cur = cur.where(relevant() & (F.col("secao") == 2))
     labelled = cur.withColumn("section", first_match_label(F.col("orgao"), rules)).where(
         F.col("section").isNotNull())
-    kept = A.drop_low_rank(A.split_acts(labelled.select("article_id", "pub_date", "section", "fulltext")))
+    kept = A.split_acts(labelled.select("article_id", "pub_date", "section", "fulltext"), keep_low_rank=False)
     scored = kept.select("pub_date", "section",
                          T.score_importance(T.standardize_ranks(F.col("text"))).alias("importance"))
     stats = scored.groupBy("pub_date", "section").agg(
