@@ -278,3 +278,27 @@ def flag_counts(funnel: DataFrame) -> DataFrame:
     shown = [F.coalesce(F.col(c).cast("string"), F.lit("-")).alias("shown_" + s)
              for c, s in [("n_1", "1"), ("n_2", "2"), ("n_3", "3"), ("n_extra", "extra"), ("total", "total")]]
     return funnel.select("pub_date", "stage_ord", status.alias("status"), *shown)
+
+
+def stage_losses(funnel: DataFrame) -> DataFrame:
+    """Per day and stage after the site: how many of the articles the site
+    lists the stage lacks (negative when it holds more), overall and without
+    section 3.
+
+    The site is the publisher's own list, so it is the yardstick for every
+    later stage.  A loss is null when the site or the stage did not report
+    a count that day ('failed' or 'unavailable').  The site counts reach the
+    other stages of their day through a window partitioned by day (six rows
+    each), so no join is needed.
+    """
+    day = Window.partitionBy("pub_date")
+    site_ok = (F.col("stage_ord") == 1) & (F.col("status") == "ok")
+    site_total = F.max(F.when(site_ok, F.col("total"))).over(day)
+    site_ex3 = F.max(F.when(site_ok, F.col("total_ex3"))).over(day)
+    ok = F.col("status") == "ok"
+    with_site = funnel.select("pub_date", "stage_ord", "stage", "total", "total_ex3", "status",
+                              site_total.alias("site_total"), site_ex3.alias("site_total_ex3"))
+    return with_site.where(F.col("stage_ord") > 1).select(
+        "pub_date", "stage_ord", "stage", "site_total", F.when(ok, F.col("total")).alias("total"),
+        F.when(ok, F.col("site_total") - F.col("total")).cast("long").alias("missing"),
+        F.when(ok, F.col("site_total_ex3") - F.col("total_ex3")).cast("long").alias("missing_ex3"))

@@ -143,6 +143,11 @@ def capture_funnel(spark: SparkSession, root: str, tables: dict[str, str] | None
     return grid.select(*FN.FUNNEL_COLUMNS)
 
 
+def stage_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the articles listed on the site that each later stage lacks."""
+    return FN.stage_losses(capture_funnel(spark, root))
+
+
 # --- reference SQL (DuckDB over the tables as views) -------------------------
 
 EDITION_COUNTS_SQL = """
@@ -352,3 +357,15 @@ SELECT pub_date, stage_ord, CASE WHEN total IS NULL THEN 'unavailable' ELSE 'ok'
        coalesce(total::VARCHAR, '-') AS shown_total
 FROM filled
 """
+
+# Articles listed on the site that each later stage lacks, per day.
+STAGE_LOSSES_SQL = "WITH funnel AS (" + CAPTURE_FUNNEL_SQL + """),
+site AS (SELECT pub_date, total AS site_total, total_ex3 AS site_total_ex3
+         FROM funnel WHERE stage_ord = 1 AND status = 'ok')
+SELECT f.pub_date, f.stage_ord, f.stage, s.site_total,
+       CASE WHEN f.status = 'ok' THEN f.total END AS total,
+       CASE WHEN f.status = 'ok' THEN s.site_total - f.total END::BIGINT AS missing,
+       CASE WHEN f.status = 'ok' THEN s.site_total_ex3 - f.total_ex3 END::BIGINT AS missing_ex3
+FROM funnel f LEFT JOIN site s USING (pub_date)
+WHERE f.stage_ord > 1
+"""

@@ -40,6 +40,7 @@ ORACLE_SQL: dict[str, str] = {
     "capture_funnel": FN.CAPTURE_FUNNEL_SQL,
     "failed_stage_rows": FN.FAILED_SITE_ROWS_SQL,
     "flag_counts": FN.FUNNEL_FLAGS_SQL,
+    "stage_losses": FN.STAGE_LOSSES_SQL,
     "thread_headers": P.THREAD_HEADERS_SQL,
     "assign_link": P.FOOTER_LINKS_SQL,
     "scan_articles": AR.VALIDATED_ARTICLES_SQL,
