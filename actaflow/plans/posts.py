@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from actaflow.operators import posts as P
-from actaflow.sources.tables import output_dir, read_table
+from actaflow.sources.tables import output_dir, read_table, write_tasks
 
 POST_COLUMNS = ["digest_id", "pub_date", "secao", "seq", "reply_to_seq", "text", "weighted_len", "fits", "error"]
 
@@ -113,7 +113,7 @@ def write_outbox(spark: SparkSession, root: str, out: str | None = None) -> Data
     days as read back."""
     out = out or output_dir(spark, "outbox", root)
     rows = outbox_rows(digest_to_posts(spark, root))
-    (rows.repartition("pub_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.repartition(write_tasks(spark), "pub_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pub_date").parquet(out))
     back = spark.read.schema("send_order INT, digest_id BIGINT, secao INT, seq INT, text STRING, pub_date DATE") \
         .parquet(out)

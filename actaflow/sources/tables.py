@@ -90,6 +90,21 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
+def write_tasks(spark: SparkSession) -> int:
+    """Task count for a write partitioned by a column (one folder per day or
+    bucket): the session's shuffle partition count, given explicitly.
+
+    Without an explicit count, adaptive execution merges a small input (a
+    few thousand bulletin bodies) into a single task, which then creates
+    every file of every folder alone; with it, the files are written by all
+    cores while each folder still receives one file.
+    """
+    try:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
 def materialize(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in a fresh folder of the shared
     directory and read it back.

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from actaflow.sources.tables import write_tasks
+
 LOCATION_PATTERN = r"/secao=([^/]+)/pub_date=([^/]+)/[^/]*$"
 
 
@@ -27,10 +29,11 @@ def write_texts(df: DataFrame, path: str) -> None:
     """Write ``body`` of rows unique in (secao, pub_date) as one file each.
 
     Rows are clustered by their folder first, so each (secao, pub_date) is
-    written by exactly one task and ends up as exactly one file.
+    written by exactly one task and ends up as exactly one file; the task
+    count is explicit so that the files are spread over all cores.
     """
     (df.select("secao", "pub_date", "body")
-     .repartition("secao", "pub_date")
+     .repartition(write_tasks(df.sparkSession), "secao", "pub_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("lineSep", "\n").partitionBy("secao", "pub_date").text(path))
 

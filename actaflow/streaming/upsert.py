@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actaflow.sources.snapshot import path_exists
-from actaflow.sources.tables import materialize
+from actaflow.sources.tables import materialize, write_tasks
 
 BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
@@ -55,7 +55,7 @@ def read_buckets(spark: SparkSession, path: str, schema: str | None, buckets: Se
 
 
 def write_buckets(df: DataFrame, path: str) -> None:
-    (df.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.repartition(write_tasks(df.sparkSession), BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
 
