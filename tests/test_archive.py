@@ -5,7 +5,6 @@ import datetime as dt
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from actaflow.operators import digest as D

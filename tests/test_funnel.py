@@ -3,7 +3,6 @@ unavailable, failed listing pages and a source that cannot be read."""
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from actaflow.operators import funnel as FN
