@@ -2,9 +2,10 @@
 ingestion chain, from the listing pages through the logs and object stores
 to the warehouse.
 
-Each stage is computed and materialised on its own (a small per-day
-aggregate, written to the shared folder), so a stage whose source
-cannot be read is reported as failed while the other stages still report.
+Each source is scanned once into a small per-day summary that is written
+to the shared folder; its stage rows, its days and, for the listing pages,
+the failed days all come from that copy.  A source that cannot be read is
+reported as failed while the other stages still report.
 """
 
 from __future__ import annotations
