@@ -1,10 +1,11 @@
 """Personnel acts: routing, splitting, rank filtering and the cleaning chain.
 
-An article whose text holds an act verb (appoint / dismiss) is cut into one
-row per act with ``posexplode``; each act then passes, in this order, the
-rank filter on its raw text, four redactions, verb conjugation, rank tags,
-the phrase rewrite chosen by the verb, agency acronyms and effective-date
-removal.  Every step is a narrow projection, so the whole chain runs inside
+An article whose text holds an act verb (appoint / dismiss) is cut into an
+array of acts in a projection of its own; the acts are trimmed and
+rank-filtered inside the array, so every regex runs once per act, and then
+become rows with ``inline``.  Each kept act passes, in this order, four
+redactions, verb conjugation, rank tags, the phrase rewrite chosen by the
+verb, agency acronyms and effective-date removal.  Every step is a narrow projection, so the whole chain runs inside
 the tasks that read the articles: no shuffle.
 """
 
