@@ -20,8 +20,10 @@ def boilerplate_lines(docs: DataFrame, ratio: float, min_pages: int, host: Colum
     """
     pages = docs.select(_site(host).alias("host"), key.alias("key"), text.alias("text"))
     totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    lines = pages.select("host", "key", F.explode(F.array_distinct(F.transform(
-        F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x)))).alias("line"))
+    # The outer form of explode: Spark guards the plain one with a filter that
+    # computes the array a second time.
+    lines = pages.select("host", "key", F.explode_outer(F.array_distinct(F.transform(
+        F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x)))).alias("line")).where("line is not null")
     counts = (lines.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("key").alias("first"))
               .where(F.col("n") >= min_pages))
     return (counts.join(totals, "host")

@@ -84,8 +84,10 @@ def leaks(docs: DataFrame, items: DataFrame, words: int = 5, similarity: float =
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     row = F.xxhash64("id", "text").alias("row")
+    # The outer form of explode, because Spark would guard the plain one with a
+    # filter that computes the array a second time.
     hits = (texts.select(row, shingles(F.col("text"), words).alias("shingles"))
-            .select("row", F.size("shingles").alias("length"), F.posexplode("shingles").alias("at", "shingle"))
+            .select("row", F.size("shingles").alias("length"), F.posexplode_outer("shingles").alias("at", "shingle"))
             .join(known, "shingle"))
     # Every start of a window of that size around a shared shingle.
     last = F.greatest(F.lit(0), F.col("length") - F.col("size"))
@@ -96,7 +98,7 @@ def leaks(docs: DataFrame, items: DataFrame, words: int = 5, similarity: float =
 
     windows = (texts.select("id", "text", row).join(starts, "row")
                .select("id", "size", "starts", shingles(F.col("text"), words).alias("shingles"))
-               .select("id", "size", F.explode(F.transform("starts", lambda s: F.struct(
+               .select("id", "size", F.explode_outer(F.transform("starts", lambda s: F.struct(
                    s.alias("start"), F.slice("shingles", s + 1, F.col("size")).alias("shingles")))).alias("window"))
                .select("id", "size", "window.start", "window.shingles", simhash(F.col("window.shingles")).alias("fp")))
     keys = bench.select("item", "size", "item_fp", "counted", F.posexplode(F.array(*_blocks(F.col("item_fp")))).alias("block", "bits")).select(
