@@ -32,12 +32,13 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id.  Of
-    rows that repeat its id one stays; documents without an id all stay."""
+    """Of each group of near copies, the document with the smallest id.  Rows
+    that repeat its id and text go; documents without an id all stay."""
     groups = near_duplicates(docs, words=3, radius=3)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    text = F.xxhash64("text").alias("text_hash")
+    kept = docs.join(first, "doc_id", "left_semi").select("*", text).dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
