@@ -24,6 +24,8 @@ from actaflow.llm.wordcache import WordCache
 NEVER = float("inf")
 #: Stands for the end-of-word suffix; byte-level vocabularies have no blank.
 END = " "
+#: Pair tests that a Python worker remembers.
+PAIRS = 500_000
 
 
 class PrefixBpe:
@@ -46,7 +48,7 @@ class PrefixBpe:
             if i not in self.parts or self.follows(*self.parts[i], below=self.rank[self.parts[i]]):
                 self.automaton.add_word(string, (i, len(string)))
         self.automaton.make_automaton()
-        self.may_follow = lru_cache(maxsize=1 << 18)(self.follows)
+        self.may_follow: dict[tuple[int, int], bool] = {}
 
     def edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The tokens that stand at an edge of ``token`` while it is merged,
@@ -76,13 +78,21 @@ class PrefixBpe:
 
     def encode(self, piece: str) -> list[int]:
         """Ids of one pre-token."""
-        text = piece + END
-        last: list[int | None] = [None] * (len(text) + 1)
-        start = [0] * (len(text) + 1)
+        text, known, done = piece + END, self.may_follow, -1
+        last, start = [-1] * (len(text) + 1), [0] * (len(text) + 1)
         for end, (token, size) in self.automaton.iter(text):
-            at = end + 1 - size
-            if last[end + 1] is None and (at == 0 or last[at] is not None and self.may_follow(last[at], token)):
-                last[end + 1], start[end + 1] = token, at
+            if end == done:
+                continue
+            if at := end + 1 - size:
+                if (before := last[at]) < 0:
+                    continue
+                if (fits := known.get((before, token))) is None:
+                    if len(known) > PAIRS:
+                        known.clear()
+                    fits = known[before, token] = self.follows(before, token)
+                if not fits:
+                    continue
+            last[end + 1], start[end + 1], done = token, at, end
         ids, end = [], len(text)
         while end:
             ids.append(last[end])

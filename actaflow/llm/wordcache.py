@@ -10,10 +10,10 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
 import regex
 
 #: Words, and pre-tokens, that a Python worker remembers; about 150 MB.
@@ -40,13 +40,20 @@ def load_tokenizer(path: str):
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
+#: A word of Latin letters, then marks; most words are of this kind.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+#: How byte-level vocabularies write each byte: visible signs as themselves,
+#: the others as letters from U+0100 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_HIDDEN = sorted(set(range(256)) - set(_VISIBLE))
+_LETTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 
 
 class WordCache:
     """Encodes texts word by word for a tokenizers file that drops white space.
 
-    A word is split into pre-tokens as the file says; ``encode_piece`` gives
-    the ids of a pre-token.
+    A word is split into pre-tokens as the file says, for plain words by a
+    shorter way to the same end; ``encode_piece`` gives the ids of a pre-token.
     """
 
     def __init__(self, path: str, encode_piece: Callable[[str], list[int]]):
@@ -63,6 +70,11 @@ class WordCache:
 
     def word(self, word: str) -> bytes:
         """Ids of a run of text without white space."""
+        if plain := _PLAIN.fullmatch(word):
+            letters, marks = plain.groups()
+            piece = letters.lower()
+            ids = self.piece(piece if piece.isascii() else piece.encode().decode("latin-1").translate(_LETTERS))
+            return ids + self.piece(marks) if marks else ids
         if word.isascii() and not self.at_special.search(word) and word.isprintable():
             return b"".join(map(self.piece, self.ascii_pieces(word.lower())))
         return b"".join(self.special[part] if part in self.special else
@@ -86,7 +98,7 @@ class WordCache:
 
 
 def _bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=4)
