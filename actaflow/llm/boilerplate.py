@@ -5,6 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from actaflow.sources.tables import materialize
+
+#: Boilerplate lines of all hosts that may be broadcast.
+BROADCAST_LINES = 1_000_000
+#: Parts that each host's pages are dealt to when there are more.
+PARTS = 256
+
 
 def _site(host: Column) -> Column:
     return F.coalesce(host.cast("string"), F.lit(""))
@@ -32,7 +39,7 @@ def boilerplate_lines(docs: DataFrame, ratio: float, min_pages: int, host: Colum
 
 
 def drop_boilerplate(docs: DataFrame, ratio: float = 0.03, min_pages: int = 5, host_col: str = "source",
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                     id_col: str = "doc_id", text_col: str = "text", broadcast_lines: int = BROADCAST_LINES) -> DataFrame:
     """``docs`` with site boilerplate cut from the text column.
 
     A line goes from a page when more than ``ratio`` of the host's pages, and
@@ -42,11 +49,20 @@ def drop_boilerplate(docs: DataFrame, ratio: float = 0.03, min_pages: int = 5, h
     boilerplate.  Pages without a host (null or empty) form a host of their own.  Null texts
     stay null; a text whose lines all go becomes empty.  All rows and columns
     are kept.
+
+    The lines are broadcast if there are at most ``broadcast_lines``, and no
+    text is shuffled.  Otherwise pages meet them in ``PARTS`` parts a host, so
+    a hot host is spread over many tasks.
     """
-    found = boilerplate_lines(docs, ratio, min_pages, F.col(host_col), F.col(id_col), F.col(text_col))
+    found = materialize(boilerplate_lines(docs, ratio, min_pages, F.col(host_col), F.col(id_col), F.col(text_col)), "boilerplate")
     # One column holds the row, so columns of any name can come along.
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), _site(F.col(host_col)).alias("host"))
-    joined = rows.join(found, "host", "left")
+    if (found.agg(F.sum(F.size("found"))).first()[0] or 0) <= broadcast_lines:
+        joined = rows.join(F.broadcast(found), "host", "left")
+    else:
+        part = F.pmod(F.xxhash64("row"), F.lit(PARTS)).cast("int")
+        parts = found.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        joined = rows.withColumn("part", part).join(parts, ["host", "part"], "left")
     text, key = F.col("row").getField(text_col), F.col("row").getField(id_col)
     lines = F.split(text, "\n")
     here = F.array_intersect(F.transform(lines, lambda x: F.xxhash64(x)), F.col("found.line"))
