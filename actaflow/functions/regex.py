@@ -40,8 +40,3 @@ def is_literal(pattern: str) -> bool:
     """True when ``pattern`` holds no regex metacharacter, so that a plain
     substring search gives the same answer as a regex search."""
     return not any(ch in pattern for ch in "\\^$.|?*+()[]{}")
-
-
-def java_replacement(text: str) -> str:
-    """Escape a literal replacement text for ``regexp_replace``."""
-    return text.replace("\\", "\\\\").replace("$", "\\$")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from actaflow.operators.dates import day_from_text
 from actaflow.sources.tables import materialize
 
 CAPTURE_KEY = ["article_id", "captured_at"]
@@ -29,19 +30,20 @@ def distinct_captures(articles: DataFrame, columns: Sequence[str] | None = None)
     return articles.select(*cols).dropDuplicates(CAPTURE_KEY)
 
 
-def current_articles(articles: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Latest capture per ``article_id`` (greatest ``captured_at``).
+def current_articles(articles: DataFrame, columns: Sequence[str] | None = None, keep: Column | None = None) -> DataFrame:
+    """Latest capture per ``article_id`` (greatest ``captured_at``), of those
+    that ``keep`` selects.
 
-    ``max_by`` over a struct is a partial + final aggregate: copies and older
-    captures are collapsed on the map side before the shuffle on
-    ``article_id``, which keeps skewed keys cheap.  Rows tied on
-    ``captured_at`` are copies, so the choice among them is immaterial.
+    The latest capture time is found from two narrow columns of all rows.
+    Only rows that pass ``keep`` are then read in full and joined to it, so the
+    filter reaches the scan and other texts are never shuffled.  An article
+    whose latest capture fails ``keep`` gives no row.
     """
-    cols = [c for c in (columns or articles.columns) if c != "article_id"]
-    if "captured_at" not in cols:
-        cols = ["captured_at"] + cols
-    latest = F.max_by(F.struct(*cols), F.col("captured_at")).alias("r")
-    return articles.groupBy("article_id").agg(latest).select("article_id", "r.*")
+    newest = articles.groupBy("article_id").agg(F.max("captured_at").alias("captured_at"))
+    cols = list(dict.fromkeys(CAPTURE_KEY + list(columns or articles.columns)))
+    rows = (articles if keep is None else articles.where(keep)).select(*cols)
+    same = [rows[c].eqNullSafe(newest[c]) for c in CAPTURE_KEY]
+    return rows.join(newest, same, "left_semi").dropDuplicates(CAPTURE_KEY)
 
 
 def relevant(col: Column | None = None, threshold: int = 3) -> Column:
@@ -60,7 +62,7 @@ def select_history(articles: DataFrame, after: str = "2021-01-01",
                    secao: int = 2, threshold: int = 3) -> DataFrame:
     """Relevant section-``secao`` captures whose text date ``data_pub``, read
     strictly as yyyy-MM-dd, falls after ``after``."""
-    day = F.try_to_date(F.col("data_pub"), "yyyy-MM-dd")
+    day = day_from_text(F.col("data_pub"))
     cond = relevant(threshold=threshold) & (F.col("secao") == secao) & (day > F.lit(after).cast("date"))
     return distinct_captures(articles.where(cond), ["relevancia", "data_pub", "orgao", "fulltext"])
 

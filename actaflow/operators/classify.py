@@ -2,12 +2,10 @@
 
 A rule table has columns ``priority, regex, label, importance``; the rule
 with the smallest priority whose pattern is found in the text wins, matched
-case-sensitively.  Rule tables are small by nature (tens of rules), so they
-are brought to the driver once, behind a size check, and folded into one
-``CASE WHEN`` expression that every executor evaluates in codegen: no join,
-no shuffle, and a literal pattern is a plain substring search.  Tables over
-``MAX_INLINE_RULES`` go through a distributed lookup instead
-(:func:`classify_by_join`).
+case-sensitively.  The rules are folded into ``CASE WHEN`` expressions that
+every executor evaluates in codegen: no join, no shuffle, and a literal pattern
+is a plain substring search.  Blocks of rules are nested, so a rule table of any
+length takes the same path.
 """
 
 from __future__ import annotations
@@ -20,7 +18,8 @@ from pyspark.sql import functions as F
 from actaflow.functions import rules as R
 from actaflow.functions.regex import cs, is_literal
 
-MAX_INLINE_RULES = 2000
+#: Rules in one CASE WHEN.
+BLOCK = 200
 
 
 @dataclass(frozen=True)
@@ -31,13 +30,9 @@ class Rule:
     importance: int
 
 
-def collect_rules(rules: DataFrame, limit: int = MAX_INLINE_RULES) -> list[Rule]:
-    """Rules in priority order.  Fetches at most ``limit + 1`` rows so that a
-    table too large to inline is detected without pulling it whole."""
-    rows = (rules.select("priority", "regex", "label", "importance")
-            .orderBy("priority").limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"rule table holds more than {limit} rules; use classify_by_join")
+def collect_rules(rules: DataFrame) -> list[Rule]:
+    """All rules in priority order."""
+    rows = rules.select("priority", "regex", "label", "importance").orderBy("priority").collect()
     return [Rule(r.priority, r.regex, r.label, r.importance) for r in rows]
 
 
@@ -48,12 +43,14 @@ def rule_matches(col: Column, pattern: str) -> Column:
     return col.rlike(cs(pattern))
 
 
-def _chain(col: Column, rules: list[Rule], value) -> Column | None:
-    expr = None
-    for rule in rules:
-        cond = rule_matches(col, rule.regex)
-        v = F.lit(value(rule))
-        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
+def _chain(col: Column, rules: list[Rule], value, default: Column | None = None) -> Column | None:
+    """Value of the first matching rule, else ``default``; None without rules."""
+    expr = default
+    for start in reversed(range(0, len(rules), BLOCK)):
+        block = F
+        for rule in rules[start:start + BLOCK]:
+            block = block.when(rule_matches(col, rule.regex), F.lit(value(rule)))
+        expr = block if expr is None else block.otherwise(expr)
     return expr
 
 
@@ -78,25 +75,6 @@ def classify_first_match(df: DataFrame, rules: list[Rule], col: str = "orgao",
     return out
 
 
-def classify_by_join(df: DataFrame, rules: DataFrame, col: str = "orgao",
-                     label_col: str = "label") -> DataFrame:
-    """First-match labelling for rule tables too large to inline.
-
-    Distinct values of ``col`` (agency names repeat heavily, so this set is
-    far smaller than the table) are matched against the rules, the winning
-    rule per value is its minimum priority, and the result is equi-joined
-    back.  Only matching (value, rule) pairs are kept.
-    """
-    keys = df.select(F.col(col).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    pairs = keys.join(rules, F.expr("regexp_like(_key, concat('(?Ud)', regex))"))
-    best = pairs.groupBy("_key").agg(
-        F.min_by(F.struct("label", "importance"), "priority").alias("_best"))
-    return (df.join(best, df[col] == best["_key"], "left")
-            .withColumn(label_col, F.col("_best.label"))
-            .withColumn("importance", F.col("_best.importance"))
-            .drop("_key", "_best"))
-
-
 def derive_rules(rules: DataFrame, word: str = R.MINISTRY_WORD,
                  replacement: str = R.MINISTER_PATTERN) -> DataFrame:
     """Minister rules: the rules whose pattern names a ministry, with that
@@ -127,10 +105,9 @@ def reclassify(label: Column, text: Column, base: list[Rule], derived: list[Rule
     sequence = list(base) + list(derived)
     outside = [r for r in sequence if r.label not in eligible]
     inside = [r for r in reversed(sequence) if r.label in eligible]
-    expr = _chain(text, outside + inside, lambda r: r.label)
-    if expr is None:
+    if not sequence:
         return label
-    return F.when(label.isin(*eligible), expr.otherwise(label)).otherwise(label)
+    return F.when(label.isin(*eligible), _chain(text, outside + inside, lambda r: r.label, label)).otherwise(label)
 
 
 def label_weights(rules: list[Rule]) -> dict[str, int]:
@@ -148,8 +125,3 @@ def weight_of(label: Column, rules: list[Rule]) -> Column:
         return F.lit(None).cast("int")
     pairs = [x for k, v in weights.items() for x in (F.lit(k), F.lit(v))]
     return F.try_element_at(F.create_map(*pairs), label).cast("int")
-
-
-def label_weight_table(rules: DataFrame) -> DataFrame:
-    """The weights as a table: one row per label."""
-    return rules.groupBy("label").agg(F.max("importance").cast("int").alias("weight"))

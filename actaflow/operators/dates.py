@@ -7,6 +7,8 @@ would move some captures to another day.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,3 +35,10 @@ def previous_day(day: Column) -> Column:
 def date_labels(day: Column) -> list[Column]:
     """The day as iso, dmy, dm and dmy_slash labels."""
     return [F.date_format(day, fmt).alias(name) for name, fmt in DATE_LABELS.items()]
+
+
+def day_from_text(text: Column, pattern: str = "yyyy-MM-dd") -> Column:
+    """The day that ``text`` writes in exactly the digits and signs of
+    ``pattern``; any other text gives null."""
+    shape = re.sub("[yMd]", "[0-9]", pattern)
+    return F.when(text.rlike(f"\\A{shape}\\z"), F.try_to_date(text, pattern))

@@ -26,8 +26,7 @@ ITEM_COLUMNS = ["pub_date", "article_id", "act_pos", "kind", "text", "importance
 def candidate_articles(articles: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Current captures ranked relevant that have a text."""
     cols = ["captured_at", "pub_date", "relevancia", "secao", "orgao", "fulltext", "url"] + (extra or [])
-    cur = current_articles(articles, list(dict.fromkeys(cols)))
-    return cur.where(relevant() & F.col("fulltext").isNotNull())
+    return current_articles(articles, list(dict.fromkeys(cols)), relevant() & F.col("fulltext").isNotNull())
 
 
 def raw_items(articles: DataFrame, rules: list[Rule], keep: list[str] | None = None,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actaflow.operators import articles as AR
+from actaflow.operators.dates import day_from_text
 from actaflow.plans.articles import articles, rules_list
 from actaflow.sources import csvio
 from actaflow.sources.rules import load_rules as load_rules_df
@@ -27,16 +28,16 @@ def load_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def text_date(col) -> "F.Column":
     """A text date read as yyyy-MM-dd or else dd/MM/yyyy; anything else null."""
-    return F.coalesce(F.try_to_date(col, "yyyy-MM-dd"), F.try_to_date(col, "dd/MM/yyyy"))
+    return F.coalesce(day_from_text(col), day_from_text(col, "dd/MM/yyyy"))
 
 
 def validate_articles(df: DataFrame) -> DataFrame:
     """Distinct rows plus the parsed text date and a validity flag."""
+    used = ["article_id", "captured_at", "pub_date", "relevancia", "secao", "data_pub", "orgao", "fulltext", "url"]
     day = text_date(F.col("data_pub"))
     valid = day.isNotNull() & (day == F.col("pub_date")) & F.col("fulltext").isNotNull()
-    return df.dropDuplicates().select(
-        "article_id", "captured_at", "pub_date", "relevancia", "secao", "data_pub", "orgao", "fulltext", "url",
-        day.alias("data_pub_date"), F.coalesce(valid, F.lit(False)).alias("valid"))
+    return df.select(*used).distinct().select(
+        *used, day.alias("data_pub_date"), F.coalesce(valid, F.lit(False)).alias("valid"))
 
 
 def scan_articles(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:

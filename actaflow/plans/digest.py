@@ -110,8 +110,8 @@ def daily_digest(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 def count_routes(spark: SparkSession, root: str) -> DataFrame:
     """Relevant current articles per day and section, with and without acts."""
-    cur = current_articles(articles(spark, root), ["pub_date", "relevancia", "secao", "fulltext"])
-    cur = cur.where(relevant() & F.col("fulltext").isNotNull())
+    cur = current_articles(articles(spark, root), ["pub_date", "relevancia", "secao", "fulltext"],
+                           relevant() & F.col("fulltext").isNotNull())
     has = T.has_act(F.col("fulltext"))
     agg = cur.groupBy("pub_date", "secao").agg(F.count(F.lit(1)).alias("n_articles"),
                                                F.count_if(has).cast("long").alias("n_act"))
@@ -121,8 +121,8 @@ def count_routes(spark: SparkSession, root: str) -> DataFrame:
 def senior_changes_by_agency(spark: SparkSession, root: str) -> DataFrame:
     """Per day, agencies ranked by the seniority of their personnel acts."""
     rules = rules_list(spark, root)
-    cur = current_articles(articles(spark, root), ["pub_date", "relevancia", "secao", "orgao", "fulltext"])
-    cur = cur.where(relevant() & (F.col("secao") == 2))
+    cur = current_articles(articles(spark, root), ["pub_date", "relevancia", "secao", "orgao", "fulltext"],
+                           relevant() & (F.col("secao") == 2))
     labelled = cur.withColumn("section", first_match_label(F.col("orgao"), rules)).where(
         F.col("section").isNotNull())
     kept = A.split_acts(labelled.select("article_id", "pub_date", "section", "fulltext"), keep_low_rank=False)
@@ -138,7 +138,7 @@ def senior_changes_by_agency(spark: SparkSession, root: str) -> DataFrame:
 def unlabelled_agencies(spark: SparkSession, root: str) -> DataFrame:
     """Agency names no rule matches, with how many current articles carry
     each.  Names are counted first, so the rules run once per distinct name."""
-    cur = current_articles(articles(spark, root), ["orgao"]).where(F.col("orgao").isNotNull())
+    cur = current_articles(articles(spark, root), ["orgao"], F.col("orgao").isNotNull())
     counts = cur.groupBy("orgao").agg(F.count(F.lit(1)).alias("n_articles"))
     label = first_match_label(F.col("orgao"), rules_list(spark, root))
     return counts.where(label.isNull()).select("orgao", "n_articles")

@@ -2,19 +2,24 @@
 
 Fields are always quoted.  A null is written as the marker ``\\N`` (the
 usual Hive and PostgreSQL convention) and an empty string as ``""``, so the
-two stay apart on the way back; a text value equal to the marker alone
-would read back as null.  Leading
-and trailing white space is kept, quotes are doubled, and line breaks
+two stay apart on the way back.  A text that starts with a backslash gets
+another one, which is taken off on reading.  Leading and trailing white space
+is kept, quotes are doubled, and line breaks
 inside a field (CR and LF) survive because the reader parses multi-line
-records.  Timestamps are written with microseconds.
+records.  Timestamps are written with microseconds and their
+offset, so that repeated clock hours stay apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+LOCAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+TIMESTAMP_FORMAT = LOCAL_FORMAT + "XXX"
 DATE_FORMAT = "yyyy-MM-dd"
 NULL_MARKER = "\\N"
 
@@ -28,14 +33,19 @@ def _options() -> dict[str, str]:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "timestampFormat": TIMESTAMP_FORMAT,
-        "timestampNTZFormat": TIMESTAMP_FORMAT,
+        "timestampNTZFormat": LOCAL_FORMAT,
         "dateFormat": DATE_FORMAT,
         "encoding": "UTF-8",
     }
 
 
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*[change(df[c]).alias(c) if kind == "string" else df[c] for c, kind in df.dtypes])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as quoted CSV files with a header under ``path``."""
+    df = _texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
     df.write.mode("overwrite").options(**_options()).option("quoteAll", "true").csv(path)
 
 
@@ -43,8 +53,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read files written by :func:`write_csv` back with ``schema``."""
     opts = _options()
     opts["emptyValue"] = ""
-    return (spark.read.schema(schema).options(**opts).option("multiLine", "true")
+    rows = (spark.read.schema(schema).options(**opts).option("multiLine", "true")
             .option("mode", "FAILFAST").csv(path))
+    return _texts(rows, lambda c: F.when(c.startswith("\\"), c.substr(F.lit(2), F.length(c))).otherwise(c))
 
 
 def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:

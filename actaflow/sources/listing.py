@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from actaflow.sources.strictjson import json_object
+
 # The element content: from the end of an opening tag carrying id="params"
 # up to the next closing script tag.
 PARAMS_PATTERN = r'(?s)<[^>]*\sid="params"[^>]*>(.*?)</script>'
@@ -23,7 +25,7 @@ def listed_entries(html: Column) -> Column:
     """The ``jsonArray`` of a page as an array of string maps, or null when
     the page holds no parsable params JSON."""
     raw = F.regexp_extract(html, PARAMS_PATTERN, 1)
-    return F.from_json(F.when(raw != "", raw), PARAMS_SCHEMA)["jsonArray"]
+    return json_object(raw, PARAMS_SCHEMA)["jsonArray"]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from actaflow.operators.dates import day_from_text
+
 DEFAULT_PREFIXES = ("raw/gazette/by-day/part_data_pub=2021-03-04/",)
 
 
@@ -36,7 +38,7 @@ def list_files(keys: DataFrame, prefixes: Sequence[str] = DEFAULT_PREFIXES,
 def path_day(path: Column) -> Column:
     """Day from the ``part_data_pub=`` segment, null when absent or malformed."""
     raw = F.regexp_extract(path, r"(?:^|/)part_data_pub=([^/]*)", 1)
-    return F.try_to_date(F.when(raw != "", raw), "yyyy-MM-dd")
+    return day_from_text(raw)
 
 
 def path_bucket(path: Column) -> Column:

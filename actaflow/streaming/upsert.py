@@ -41,17 +41,12 @@ def touched_buckets(batch: DataFrame) -> list[int]:
     return sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
 
 
-def read_buckets(spark: SparkSession, path: str, schema: str | None, buckets: Sequence[int]) -> DataFrame | None:
+def read_buckets(spark: SparkSession, path: str, schema: str, buckets: Sequence[int]) -> DataFrame | None:
+    """The rows of ``buckets``, or None before the first merge.  A table that
+    can't be read stops the merge, which would otherwise lose its rows."""
     if not path_exists(spark, path):
         return None
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    try:
-        df = reader.parquet(path)
-    except Exception:  # an empty folder from an interrupted first write holds no data yet
-        return None
-    return df.where(F.col(BUCKET).isin(list(buckets)))
+    return spark.read.schema(schema).parquet(path).where(F.col(BUCKET).isin(list(buckets)))
 
 
 def write_buckets(df: DataFrame, path: str) -> None:
