@@ -28,6 +28,8 @@ RECORD = ("url string, ip string, date string, mime string, head binary, payload
           "payload_bytes long, complete boolean, record_id string")
 #: Smallest payload worth a revisit record.
 REVISIT_BYTES = 1000
+#: Compressed bytes unpacked at a time.
+PIECE = 1 << 14
 
 
 def gzip_member(data: bytes) -> bytes:
@@ -43,14 +45,17 @@ def gzip_member(data: bytes) -> bytes:
 
 
 def unpacked(data: bytes) -> bytes:
-    """An archive's bytes, whether gzipped by record, gzipped whole or plain."""
+    """An archive's bytes, whether gzipped by record, gzipped whole or plain.
+    Members are fed in small pieces, as zlib copies what follows a member."""
     if data[:2] != b"\x1f\x8b":
         return data
-    parts = []
-    while data[:2] == b"\x1f\x8b":
+    parts, at = [], 0
+    while data[at:at + 2] == b"\x1f\x8b":
         member = zlib.decompressobj(31)
-        parts.append(member.decompress(data))
-        data = member.unused_data
+        while at < len(data) and not member.eof:
+            piece = data[at:at + PIECE]
+            parts.append(member.decompress(piece))
+            at += len(piece) - len(member.unused_data)
     return b"".join(parts)
 
 
