@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actaflow.llm.binaryfiles import read_binary, write_binary
+from actaflow.sources.tables import materialize
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = ("url string, ip string, date string, mime string, head binary, payload binary, digest string, "
@@ -160,6 +161,9 @@ def write_warc(captures: DataFrame, out: str, rank: Column, record_id: Column |
     large = (F.col("payload_bytes") >= REVISIT_BYTES) & F.col("complete") & (F.length("head") > 0)
     kept = (named.where(large).groupBy("digest").agg(F.max(F.struct("rank", "record_id")).alias("kept"), F.count("*").alias("n"))
             .where("n > 1").select("digest", F.col("kept.record_id").alias("kept_id")))
+    # Once written, its size is known: Spark shuffles the payloads to it only
+    # if it is too large to broadcast.
+    kept = materialize(kept, "copied-payloads")
     marked = named.join(kept, "digest", "left").withColumn(
         "refers_to", F.when(large & (F.col("kept_id") != F.col("record_id")), F.col("kept_id"))).drop("rank", "kept_id")
     write_binary(marked.mapInPandas(_warc, "data binary"), out)
