@@ -22,7 +22,8 @@ from actaflow.sources.tables import materialize
 BLOCKS, BITS = 8, 8
 #: Largest distance that the blocks find for certain.
 RADIUS = 2 * BLOCKS - 1
-#: Shingles of the items that may be broadcast; more are joined by a shuffle.
+#: Shingles of the items, and hashes of texts that share one, that may be
+#: broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -96,7 +97,11 @@ def leaks(docs: DataFrame, items: DataFrame, words: int = 5, similarity: float =
                   F.least(last, F.greatest(F.lit(0), at - F.col("size") + 1)), F.least(last, at))))).alias("starts")))
     starts = materialize(starts, "benchmark-hits")
 
-    windows = (texts.select("id", "text", row).join(starts, "row")
+    # Texts without a shared shingle are left out before the join shuffles them.
+    found, rows = texts.select("id", "text", row), starts.select("row").distinct()
+    if rows.count() <= BROADCAST_ROWS:
+        found = found.join(F.broadcast(rows), "row", "left_semi")
+    windows = (found.join(starts, "row")
                .select("id", "size", "starts", shingles(F.col("text"), words).alias("shingles"))
                .select("id", "size", F.explode_outer(F.transform("starts", lambda s: F.struct(
                    s.alias("start"), F.slice("shingles", s + 1, F.col("size")).alias("shingles")))).alias("window"))
