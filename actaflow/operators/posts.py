@@ -103,11 +103,12 @@ def topic_hashtag(heading: Column) -> Column:
     return F.concat(F.lit("#"), F.replace(F.regexp_replace(heading, r"[*.]", ""), F.lit(" "), F.lit("_")))
 
 
-def compose_post(topic_tag: Column, title_tag_col: Column, extra: Column, day: Column, headline: Column) -> Column:
-    """Tags separated by two spaces, a newline, the headline; stripped."""
+def compose_post(topic_tag: Column, title_tag_col: Column, extra: Column, day: Column | None, headline: Column) -> Column:
+    """Tags separated by two spaces, a newline, the headline; stripped.  Without
+    a ``day`` there is no date tag."""
     extra_part = F.when(extra != "", F.concat(F.lit("  "), extra)).otherwise(F.lit(""))
-    raw = F.concat(topic_tag, F.lit("  "), title_tag_col, extra_part, F.lit("  #"),
-                   F.date_format(day, "yyyy-MM-dd"), F.lit("\n"), headline)
+    date_tag = F.lit("") if day is None else F.date_format(day, "'#'yyyy-MM-dd")
+    raw = F.concat(topic_tag, F.lit("  "), title_tag_col, extra_part, F.lit("  "), date_tag, F.lit("\n"), headline)
     return py_strip(raw)
 
 
@@ -122,11 +123,12 @@ def headlines_of(digests: DataFrame, body: Column | None = None, marker: str = R
     return split_headlines(split_topics(base, keep=keep), marker, keep=keep)
 
 
-def compose_posts(headlines: DataFrame) -> DataFrame:
-    """One post per headline; null text when the digest's title is unknown."""
+def compose_posts(headlines: DataFrame, dated: bool = True) -> DataFrame:
+    """One post per headline, with a date tag if ``dated``; null text when the
+    digest's title is unknown."""
     tag = F.coalesce(topic_hashtag(F.col("heading")), F.lit(""))
     text = F.when(F.col("title_tag").isNotNull(),
-                  compose_post(tag, F.col("title_tag"), F.col("extra_tag"), F.col("pub_date"), F.col("headline")))
+                  compose_post(tag, F.col("title_tag"), F.col("extra_tag"), F.col("pub_date") if dated else None, F.col("headline")))
     return headlines.withColumn("text", text)
 
 

@@ -135,6 +135,21 @@ def senior_changes_by_agency(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("pub_date", "section", "max_importance", "sum_importance", "section_rank")
 
 
+def personnel_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments and dismissals per month and heading, and how many of them
+    concern senior posts.  Agencies that no rule labels count as 'Outros'."""
+    cur = current_articles(articles(spark, root), ["pub_date", "secao", "orgao", "fulltext"],
+                           (F.col("secao") == 2) & F.col("fulltext").isNotNull())
+    label = F.coalesce(first_match_label(F.col("orgao"), rules_list(spark, root)), F.lit("Outros"))
+    acts = A.split_acts(cur.select("article_id", F.trunc("pub_date", "month").alias("month"), label.alias("section"), "fulltext"))
+    kinds = acts.select("month", "section", F.col("text").rlike("(?i)^(nomear|designar)").alias("appointed"),
+                        (T.score_importance(T.standardize_ranks(F.col("text"))) > 0).alias("senior"))
+    appointed, senior = F.col("appointed"), F.col("senior")
+    return kinds.groupBy("month", "section").agg(
+        F.count_if(appointed).alias("n_appointed"), F.count_if(~appointed).alias("n_dismissed"),
+        F.count_if(appointed & senior).alias("senior_appointed"), F.count_if(~appointed & senior).alias("senior_dismissed"))
+
+
 def unlabelled_agencies(spark: SparkSession, root: str) -> DataFrame:
     """Agency names no rule matches, with how many current articles carry
     each.  Names are counted first, so the rules run once per distinct name."""

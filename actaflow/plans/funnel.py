@@ -33,6 +33,35 @@ def count_editions(spark: SparkSession, root: str) -> DataFrame:
     return FN.count_editions(_t(spark, root, "edition_rows"))
 
 
+def weekly_editions(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per day, section and edition type in the daily and the weekly
+    warehouse table, side by side."""
+    key = ["pub_date", "secao", "tipo_edicao"]
+    daily = _t(spark, root, "edition_rows").select(*key, F.lit(False).alias("weekly"))
+    weekly = _t(spark, root, "weekly_rows").select(*key, F.lit(True).alias("weekly"))
+    return daily.unionByName(weekly).groupBy(*key).agg(
+        F.count_if(~F.col("weekly")).alias("n_daily"), F.count_if("weekly").alias("n_weekly"))
+
+
+def lost_articles(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
+    """Articles that the site lists and a later stage lacks, with a flag for
+    each stage that has them.  Pages that do not parse are written to
+    ``report``, as their articles can't be judged."""
+    listed = extract_listing(spark, root, report or output_dir(spark, "lost_articles_failed", root))
+    listed = listed.where("url is not null").groupBy("url").agg(F.min("pub_date").alias("pub_date"))
+    name = F.substring_index("url", "/", -1)
+    log = _t(spark, root, "capture_log").groupBy("url").agg(*[
+        F.bool_or(F.col("source") == s).alias("in_" + s) for s in ("chatbot", "capture")])
+    files = _t(spark, root, "object_keys").groupBy(F.substring_index("path", "/", -1).alias("file")).agg(*[
+        F.bool_or(F.col("store") == s).alias("in_" + s) for s in ("s3", "gcs")])
+    rows = _t(spark, root, "edition_rows").select(F.col("row_id").cast("string").alias("id"), F.lit(True).alias("in_warehouse")).distinct()
+    found = (listed.select("url", "pub_date", name.alias("id"), F.concat(name, F.lit(".json")).alias("file"))
+             .join(log, "url", "left").join(files, "file", "left").join(rows, "id", "left"))
+    flags = ["in_chatbot", "in_capture", "in_s3", "in_gcs", "in_warehouse"]
+    flagged = found.select("url", "pub_date", *[F.coalesce(f, F.lit(False)).alias(f) for f in flags])
+    return flagged.where("not (" + " and ".join(flags) + ")")
+
+
 def pivot_buckets(spark: SparkSession, root: str) -> DataFrame:
     return FN.pivot_buckets(_t(spark, root, "edition_rows"))
 
@@ -155,6 +184,14 @@ EDITION_COUNTS_SQL = """
 SELECT pub_date, secao, tipo_edicao, count(*)::BIGINT AS n FROM edition_rows GROUP BY pub_date, secao, tipo_edicao
 """
 
+WEEKLY_EDITION_COUNTS_SQL = """
+SELECT pub_date, secao, tipo_edicao, count(*) FILTER (WHERE NOT weekly)::BIGINT AS n_daily,
+       count(*) FILTER (WHERE weekly)::BIGINT AS n_weekly
+FROM (SELECT pub_date, secao, tipo_edicao, false AS weekly FROM edition_rows
+      UNION ALL SELECT pub_date, secao, tipo_edicao, true FROM weekly_rows)
+GROUP BY pub_date, secao, tipo_edicao
+"""
+
 SORTED_EDITION_COUNTS_SQL = """
 SELECT pub_date, secao, tipo_edicao, count(*)::BIGINT AS n,
        (row_number() OVER (PARTITION BY pub_date ORDER BY tipo_edicao DESC, secao))::INTEGER AS sort_pos

@@ -27,6 +27,7 @@ ORACLE_SQL: dict[str, str] = {
     "count_routes": D.ROUTE_COUNTS_SQL,
     "unlabelled_agencies": D.UNLABELLED_AGENCIES_SQL,
     "count_editions": FN.EDITION_COUNTS_SQL,
+    "weekly_editions": FN.WEEKLY_EDITION_COUNTS_SQL,
     "sort_editions": FN.SORTED_EDITION_COUNTS_SQL,
     "pivot_buckets": FN.WAREHOUSE_BUCKETS_SQL,
     "count_log": FN.LOG_COUNTS_SQL,

@@ -87,10 +87,10 @@ def fill_template(spark: SparkSession, root: str) -> DataFrame:
                        P.fill_template(F.col("pub_date"), link).alias("body"))
 
 
-def digest_to_posts(spark: SparkSession, root: str) -> DataFrame:
+def digest_to_posts(spark: SparkSession, root: str, dated: bool = True) -> DataFrame:
     """Every digest (CRLF read as LF) as tagged posts in send order."""
     d = digests(spark, root)
-    posts = P.compose_posts(P.headlines_of(d))
+    posts = P.compose_posts(P.headlines_of(d), dated)
     wl, fits = P.check_post_length(F.col("text"))
     seqd = P.sequence_posts(posts)
     error = F.when(F.col("title_tag").isNull(), F.lit("unknown title")).when(~fits, F.lit("too long"))
@@ -99,6 +99,12 @@ def digest_to_posts(spark: SparkSession, root: str) -> DataFrame:
                        "text", wl.alias("weighted_len"), fits.alias("fits"), error.alias("error"))
 
 
+def undated_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The posts of every digest without a date tag, to send on another day
+    than that of publication."""
+    return digest_to_posts(spark, root, dated=False)
+
+
 def outbox_rows(posts: DataFrame) -> DataFrame:
     """Sendable posts numbered per day: section 2 first, then digest, then seq."""
     ok = posts.where(F.col("error").isNull())

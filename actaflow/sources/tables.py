@@ -21,6 +21,7 @@ SCHEMAS = {
         "fulltext STRING, assina STRING, cargo STRING, url STRING"),
     "label_rules": "priority INT, regex STRING, label STRING, importance INT",
     "edition_rows": "row_id BIGINT, pub_date DATE, data_pub STRING, secao INT, tipo_edicao STRING, article_id BIGINT",
+    "weekly_rows": "row_id BIGINT, pub_date DATE, data_pub STRING, secao INT, tipo_edicao STRING, article_id BIGINT",
     "listing_pages": "page_id BIGINT, pub_date DATE, bucket STRING, page_no INT, fetched_at TIMESTAMP, html STRING",
     "capture_log": "item_id STRING, source STRING, url STRING, pub_date DATE, captured_at TIMESTAMP, payload STRING",
     "object_keys": "path STRING, store STRING, size_bytes BIGINT, modified_at TIMESTAMP",

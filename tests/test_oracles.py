@@ -10,7 +10,7 @@ from actaflow.plans import archive, articles, digest, funnel, posts
 from actaflow.plans.oracles import ORACLE_SQL
 from tests.conftest import rows_of
 
-TABLES = ["articles", "label_rules", "edition_rows", "listing_pages", "capture_log", "object_keys", "digests"]
+TABLES = ["articles", "label_rules", "edition_rows", "listing_pages", "capture_log", "object_keys", "digests", "weekly_rows"]
 PLANS = [articles, digest, funnel, posts, archive]
 
 
