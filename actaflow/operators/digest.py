@@ -21,12 +21,13 @@ from actaflow.operators.classify import (Rule, derive_rule_list, first_match_lab
                                          reclassify, weight_of)
 
 ITEM_COLUMNS = ["pub_date", "article_id", "act_pos", "kind", "text", "importance", "section", "url"]
+#: What items are made from.
+ARTICLE_COLUMNS = ["article_id", "captured_at", "pub_date", "relevancia", "secao", "orgao", "fulltext", "url"]
 
 
 def candidate_articles(articles: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Current captures ranked relevant that have a text."""
-    cols = ["captured_at", "pub_date", "relevancia", "secao", "orgao", "fulltext", "url"] + (extra or [])
-    return current_articles(articles, list(dict.fromkeys(cols)), relevant() & F.col("fulltext").isNotNull())
+    return current_articles(articles, ARTICLE_COLUMNS + (extra or []), relevant() & F.col("fulltext").isNotNull())
 
 
 def raw_items(articles: DataFrame, rules: list[Rule], keep: list[str] | None = None,

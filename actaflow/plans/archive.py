@@ -13,7 +13,7 @@ from actaflow.plans.articles import articles, rules_list
 from actaflow.sources import csvio
 from actaflow.sources.rules import load_rules as load_rules_df
 from actaflow.sources.snapshot import snapshot_or_load as snapshot_df
-from actaflow.sources.tables import fresh_dir, materialize, output_dir, read_table, table_path
+from actaflow.sources.tables import fresh_dir, materialize, output_dir, read_table, schema_of, table_path
 from actaflow.sources.textfiles import read_texts, write_digests as write_digests_df
 from actaflow.streaming import jobs
 from actaflow.streaming.upsert import merge_latest, read_merged
@@ -63,7 +63,7 @@ def upsert_articles(spark: SparkSession, root: str, target: str | None = None, b
         slot = F.pmod(F.dayofyear("pub_date"), F.lit(batches))
         for i in range(batches):
             merge_latest(src.where(slot == i), target)
-    return read_merged(spark, target).select(*ARTICLE_COLUMNS)
+    return read_merged(spark, target, schema_of("articles")).select(*ARTICLE_COLUMNS)
 
 
 def csv_roundtrip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -107,7 +107,7 @@ def stream_digest_items(spark: SparkSession, root: str, out: str | None = None)
     q = jobs.digest_items_query(spark, table_path(root, "articles"), rules_list(spark, root),
                                 base + "/current", base + "/items", base + "/checkpoint")
     q.awaitTermination()
-    return jobs.read_items(spark, base + "/items")
+    return jobs.read_items(spark, base + "/items", base + "/current")
 
 
 # --- reference SQL (DuckDB over the tables as views) -------------------------

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from actaflow.operators import digest as D
 from actaflow.operators.classify import Rule
 from actaflow.sources.tables import schema_of, stream_location
-from actaflow.streaming.upsert import DEFAULT_BUCKETS, merge_latest, read_merged
+from actaflow.streaming.upsert import add_piece, newer_captures, read_merged, read_pieces
+
+ITEMS = ("captured_at TIMESTAMP, pub_date DATE, article_id BIGINT, act_pos INT, kind STRING, text STRING, "
+         "importance INT, section STRING, url STRING")
 
 
 def _reader(spark: SparkSession, table: str, source: str, max_files: int | None) -> DataFrame:
@@ -51,28 +54,30 @@ def capture_counts_query(spark: SparkSession, source: str, out: str, checkpoint:
 
 
 def digest_items_query(spark: SparkSession, source: str, rules: list[Rule], current: str, items: str,
-                       checkpoint: str, max_files: int | None = None, buckets: int = DEFAULT_BUCKETS,
-                       available_now: bool = True):
+                       checkpoint: str, max_files: int | None = None, available_now: bool = True):
     """Start a stream that keeps digest items current as article files land
     under ``source``.
 
-    Each micro-batch is merged into the current-capture table ``current``
-    (latest capture per article wins) and the items of the touched key
-    buckets are rebuilt in ``items``, so items of a superseded capture are
-    replaced, never duplicated.
+    Each micro-batch adds the items of its own articles to ``items``, then the
+    times of their captures to ``current``, which is what makes the items count
+    (see :func:`read_items`).  The work follows the batch, not the archive.
     """
-    stream = _reader(spark, "articles", source, max_files)
-
-    def derive(cur: DataFrame) -> DataFrame:
-        return D.digest_items(cur, rules).select(*D.ITEM_COLUMNS)
+    stream = _reader(spark, "articles", source, max_files).select(*D.ARTICLE_COLUMNS)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        merge_latest(batch, current, "article_id", "captured_at", buckets, derive, items)
+        fresh = newer_captures(batch, current)
+        add_piece(D.digest_items(fresh, rules, keep=["captured_at"]).select("captured_at", *D.ITEM_COLUMNS), items)
+        add_piece(fresh.select("article_id", "captured_at"), current)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_items(spark: SparkSession, items: str) -> DataFrame:
-    return read_merged(spark, items).select(*D.ITEM_COLUMNS)
+def read_items(spark: SparkSession, items: str, current: str) -> DataFrame:
+    """The items of each article's latest capture.  Items that a stopped run
+    stored and its successor stored again count once."""
+    latest = read_merged(spark, current, "article_id BIGINT, captured_at TIMESTAMP")
+    stored = read_pieces(spark, items, ITEMS)
+    return (stored.join(latest, ["article_id", "captured_at"], "left_semi")
+            .dropDuplicates(["article_id", "act_pos"]).select(*D.ITEM_COLUMNS))

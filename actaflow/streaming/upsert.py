@@ -1,100 +1,58 @@
-"""Keyed "latest wins" merges into a Parquet table, applied batch by batch.
-
-The target is partitioned by a hash bucket of the key.  A batch touches only
-the buckets its keys hash to: those buckets are read, merged with the batch
-(per key the row with the greatest ordering column), written to the
-shared folder to cut
-the lineage to the files about to be replaced, and written back with
-dynamic partition overwrite.  Merging is idempotent and order-free
-(``max_by`` over the union), so applying a batch twice, in another order or
-after a crash changes nothing; that is what lets a stream restart replay its
-last micro-batch safely.
+"""Article tables that grow by batches, where the latest capture wins.
+
+A table is a folder of pieces, one per merged batch.  A piece holds the batch's
+captures that are newer than those stored, and it counts from the moment Spark
+marks its write as done.  No file is ever changed: a run that stops half way
+leaves a piece that nobody reads, and a batch applied again adds no rows.
+Readers pick the latest capture of each article from two narrow columns.
+
+To compact a table of many pieces, merge its rows into a new folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from actaflow.operators.articles import current_articles
+
+
+def finished_pieces(spark: SparkSession, table: str) -> list[str]:
+    """Folders of the pieces whose write was finished."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return [str(mark.getPath().getParent()) for mark in found or []]
+
+
+def read_pieces(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+    """All stored rows, superseded ones included; none before the first merge."""
+    paths = finished_pieces(spark, table)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def add_piece(rows: DataFrame, table: str) -> None:
+    rows.write.parquet(f"{table}/{uuid.uuid4().hex}")
+
+
+def newer_captures(batch: DataFrame, table: str) -> DataFrame:
+    """The latest capture of each article in ``batch``, where ``table`` has
+    neither that capture nor a later one.  Of the table, only the article ids
+    and capture times are read."""
+    stored = read_pieces(batch.sparkSession, table, "article_id BIGINT, captured_at TIMESTAMP").alias("stored")
+    fresh = current_articles(batch).alias("fresh")
+    known = F.expr("stored.article_id = fresh.article_id and stored.captured_at >= fresh.captured_at")
+    return fresh.join(stored, known, "left_anti")
+
+
+def merge_latest(batch: DataFrame, table: str) -> None:
+    """Merge ``batch`` into ``table``.  Batches may come in any order, and more
+    than once.  A stored piece that can't be read stops the merge."""
+    add_piece(newer_captures(batch, table), table)
+
 
-from actaflow.sources.snapshot import path_exists
-from actaflow.sources.tables import materialize, write_tasks
-
-BUCKET = "key_bucket"
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
-    """Per key the row with the greatest ``order`` (a partial + final
-    aggregate, so a key with many versions is reduced map-side)."""
-    cols = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r")).select(key, "_r.*")
-
-
-def touched_buckets(batch: DataFrame) -> list[int]:
-    """Bucket numbers present in ``batch``; at most the bucket count."""
-    return sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
-
-
-def read_buckets(spark: SparkSession, path: str, schema: str, buckets: Sequence[int]) -> DataFrame | None:
-    """The rows of ``buckets``, or None before the first merge.  A table that
-    can't be read stops the merge, which would otherwise lose its rows."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(schema).parquet(path).where(F.col(BUCKET).isin(list(buckets)))
-
-
-def write_buckets(df: DataFrame, path: str) -> None:
-    (df.repartition(write_tasks(df.sparkSession), BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-
-
-def merge_latest(batch: DataFrame, target: str, key: str = "article_id", order: str = "captured_at",
-                 buckets: int = DEFAULT_BUCKETS,
-                 derived: Callable[[DataFrame], DataFrame] | None = None,
-                 derived_target: str | None = None) -> DataFrame:
-    """Merge ``batch`` into the table at ``target``; return the merged rows
-    of the buckets touched (materialised).
-
-    With ``derived``, the rows of each touched bucket are also recomputed
-    into ``derived_target`` by ``derived(current_rows)``; a marker row per
-    bucket (all columns null but the bucket) makes sure a bucket whose
-    derived rows all vanished is still replaced.
-    """
-    spark = batch.sparkSession
-    fresh = latest_per_key(batch, key, order).withColumn(BUCKET, bucket_of(F.col(key), buckets))
-    fresh = materialize(fresh, "upsert_batch")
-    touched = touched_buckets(fresh)
-    if not touched:
-        return fresh
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fresh.schema.fields)
-    existing = read_buckets(spark, target, ddl, touched)
-    merged = fresh if existing is None else fresh.unionByName(existing.select(*fresh.columns))
-    merged = latest_per_key(merged.drop(BUCKET), key, order).withColumn(BUCKET, bucket_of(F.col(key), buckets))
-    merged = materialize(merged, "upsert_merged")
-    write_buckets(merged, target)
-    if derived is not None and derived_target is not None:
-        rows = derived(merged.drop(BUCKET)).withColumn(BUCKET, bucket_of(F.col(key), buckets))
-        markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-        for f in rows.schema.fields:
-            if f.name != BUCKET:
-                markers = markers.withColumn(f.name, F.lit(None).cast(f.dataType))
-        write_buckets(rows.unionByName(markers.select(*rows.columns)), derived_target)
-    return merged
-
-
-def read_merged(spark: SparkSession, path: str, key: str = "article_id") -> DataFrame:
-    """The merged table without bucket column or bucket markers."""
-    return spark.read.parquet(path).where(F.col(key).isNotNull()).drop(BUCKET)
-
-
-def upsert(batches: Sequence[DataFrame], target: str, key: str = "article_id", order: str = "captured_at",
-           buckets: int = DEFAULT_BUCKETS) -> None:
-    """Apply ``batches`` in turn to the table at ``target``."""
-    for b in batches:
-        merge_latest(b, target, key, order, buckets)
+def read_merged(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+    """One row per article: its latest capture."""
+    return current_articles(read_pieces(spark, table, schema))

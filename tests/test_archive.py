@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from actaflow.operators import digest as D
@@ -51,8 +52,8 @@ def test_upsert_is_order_free_and_idempotent(spark):
     merge_latest(frame(spark, BATCHES[1]), a)
     for batch in reversed(BATCHES):
         merge_latest(frame(spark, batch), b)
-    got_a = rows_of(read_merged(spark, a).select(*schema_of("articles").names).collect())
-    got_b = rows_of(read_merged(spark, b).select(*schema_of("articles").names).collect())
+    got_a = rows_of(read_merged(spark, a, schema_of("articles")).select(*schema_of("articles").names).collect())
+    got_b = rows_of(read_merged(spark, b, schema_of("articles")).select(*schema_of("articles").names).collect())
     assert got_a == got_b
     assert len(got_a) == 4
     latest = {r[0]: r for r in got_a}
@@ -60,6 +61,66 @@ def test_upsert_is_order_free_and_idempotent(spark):
     assert got_a == expected
 
 
+def merged(spark, table):
+    return rows_of(read_merged(spark, table, schema_of("articles")).select(*schema_of("articles").names).collect())
+
+
+def files_under(folder):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(folder) for f in names}
+
+
+def test_merge_stopped_before_or_after_its_end_can_be_repeated(spark):
+    whole, stopped = fresh() + "/t", fresh() + "/t"
+    for batch in BATCHES:
+        merge_latest(frame(spark, batch), whole)
+    merge_latest(frame(spark, BATCHES[0]), stopped)
+    before, first = merged(spark, stopped), files_under(stopped)
+    merge_latest(frame(spark, BATCHES[1]), stopped)
+    # Without its mark, the second piece is that of a run that was stopped.
+    for mark in files_under(stopped).keys() - first.keys():
+        if "_SUCCESS" in mark:
+            os.remove(mark)
+    assert merged(spark, stopped) == before
+    for batch in BATCHES[1:] + BATCHES[2:]:
+        merge_latest(frame(spark, batch), stopped)
+    assert merged(spark, stopped) == merged(spark, whole)
+    assert first.items() <= files_under(stopped).items()
+
+
+def test_merge_stops_at_a_piece_that_cannot_be_read(spark):
+    table = fresh() + "/t"
+    merge_latest(frame(spark, BATCHES[0]), table)
+    for path in files_under(table):
+        if path.endswith(".crc"):
+            os.remove(path)
+        elif path.endswith(".parquet"):
+            with open(path, "wb") as file:
+                file.write(b"no parquet, made up for the test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        merge_latest(frame(spark, BATCHES[1]), table)
+
+
+def test_items_of_a_batch_stopped_between_its_two_writes_count_once(spark, monkeypatch):
+    base = fresh()
+    frame(spark, BATCHES[0]).coalesce(1).write.parquet(base + "/in/b0")
+    out = dict(current=base + "/cur", items=base + "/items", checkpoint=base + "/ck")
+    add = jobs.add_piece
+
+    def stop_at_current(rows, table):
+        if table == out["current"]:
+            raise RuntimeError("stopped")
+        add(rows, table)
+
+    monkeypatch.setattr(jobs, "add_piece", stop_at_current)
+    with pytest.raises(Exception, match="stopped"):
+        jobs.digest_items_query(spark, base + "/in/*", RULES, **out).awaitTermination()
+    assert jobs.read_items(spark, out["items"], out["current"]).count() == 0
+    monkeypatch.setattr(jobs, "add_piece", add)
+    jobs.digest_items_query(spark, base + "/in/*", RULES, **out).awaitTermination()
+    got = rows_of(jobs.read_items(spark, out["items"], out["current"]).collect())
+    assert got == rows_of(D.digest_items(frame(spark, BATCHES[0]), RULES).select(*D.ITEM_COLUMNS).collect())
+
+
 def test_digest_item_stream_restarts_without_loss(spark):
     base = fresh()
     src = base + "/in"
@@ -68,12 +129,12 @@ def test_digest_item_stream_restarts_without_loss(spark):
     frame(spark, BATCHES[0]).coalesce(1).write.parquet(src + "/b0")
     frame(spark, BATCHES[1]).coalesce(1).write.parquet(src + "/b1")
     jobs.digest_items_query(spark, src + "/*", RULES, max_files=1, **out).awaitTermination()
-    first = jobs.read_items(spark, out["items"]).count()
+    first = jobs.read_items(spark, out["items"], out["current"]).count()
     # The stream stops; a new batch lands; the restarted stream picks up from its progress.
     frame(spark, BATCHES[2]).coalesce(1).write.parquet(src + "/b2")
     jobs.digest_items_query(spark, src + "/*", RULES, max_files=1, **out).awaitTermination()
     jobs.digest_items_query(spark, src + "/*", RULES, **out).awaitTermination()
-    got = rows_of(jobs.read_items(spark, out["items"]).collect())
+    got = rows_of(jobs.read_items(spark, out["items"], out["current"]).collect())
     batch = D.digest_items(frame(spark, [r for b in BATCHES for r in b]), RULES).select(*D.ITEM_COLUMNS)
     assert got == rows_of(batch.collect())
     assert first > 0
