@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from actaflow.functions import rules as R
 from actaflow.functions.regex import cs, is_literal
+from actaflow.operators.articles import current_articles
 
 #: Rules in one CASE WHEN.
 BLOCK = 200
@@ -75,6 +76,20 @@ def classify_first_match(df: DataFrame, rules: list[Rule], col: str = "orgao",
     return out
 
 
+def rule_usage(articles: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each rule with the current articles that it labels (``n_articles``) and
+    those that it matches but an earlier rule labels (``n_hidden``).  The rules
+    run once per distinct agency name."""
+    names = (current_articles(articles, ["orgao"], F.col("orgao").isNotNull())
+             .groupBy("orgao").agg(F.count("*").alias("n")))
+    matching = F.array_compact(F.array(*[F.when(rule_matches(F.col("orgao"), r.regex), F.lit(r.priority))
+                                         for r in collect_rules(rules)]).cast("array<int>"))
+    counts = (names.select("n", F.posexplode(matching).alias("before", "priority")).groupBy("priority")
+              .agg(F.sum(F.when(F.col("before") == 0, F.col("n"))).alias("n_articles"),
+                   F.sum(F.when(F.col("before") > 0, F.col("n"))).alias("n_hidden")))
+    return rules.join(counts, "priority", "left").na.fill(0, ["n_articles", "n_hidden"])
+
+
 def derive_rules(rules: DataFrame, word: str = R.MINISTRY_WORD,
                  replacement: str = R.MINISTER_PATTERN) -> DataFrame:
     """Minister rules: the rules whose pattern names a ministry, with that

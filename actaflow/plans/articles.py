@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from actaflow.functions import text as T
@@ -21,6 +21,7 @@ from actaflow.operators.classify import classify_first_match as classify_df
 from actaflow.operators.classify import collect_rules, derive_rules as derive_rules_df
 from actaflow.operators.dates import date_labels, previous_day
 from actaflow.operators.dates import publication_day as pub_day
+from actaflow.operators.relevance import expected_rank
 from actaflow.sources.rules import load_rules
 from actaflow.sources.tables import read_table
 
@@ -201,6 +202,16 @@ def format_dates(spark: SparkSession, root: str) -> DataFrame:
     return days.select("pub_date", *date_labels(F.col("pub_date")))
 
 
+def predict_relevance(spark: SparkSession, root: str) -> DataFrame:
+    """Current articles of sections 1 and 2 in the order in which editors
+    should read each day's: by the rank that people would likely give."""
+    columns = ["pub_date", "secao", "relevancia", "orgao", "identifica", "fulltext"]
+    current = AR.current_articles(articles(spark, root), columns, F.col("secao").isin(1, 2))
+    judged = expected_rank(current, F.concat_ws(" ", "orgao", "identifica", "fulltext"))
+    day = Window.partitionBy("pub_date", "secao").orderBy(F.desc("predicted"), "article_id")
+    return judged.select("article_id", "pub_date", "secao", "relevancia", "predicted", F.row_number().over(day).alias("day_rank"))
+
+
 # --- reference SQL (DuckDB over the tables as views) -------------------------
 
 RELEVANT_ARTICLES_SQL = """

@@ -26,11 +26,12 @@ def load_rules_csv(spark: SparkSession, path: str, first_priority: int = 2) -> D
     rule's line number in the file.
 
     File order survives because a single small file is read in byte-range
-    splits whose row ids grow with the position in the file.
+    splits whose row ids grow with the position in the file.  Fields keep their
+    outer white space and line breaks, and an empty field is an empty text.
     """
     raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
+           .csv(path).na.fill("", ["regex", "label"]))
     if "priority" in raw.columns:
         return load_rules(raw)
     # The window has no partition key on purpose: a rule table is tens of rows.
