@@ -4,7 +4,7 @@ the rendered bulletin of every publication day.
 Items are produced per article with narrow projections (no shuffle beyond
 picking each article's latest capture); heading statistics aggregate
 map-side by ``(pub_date, section)``; ranks are windows partitioned by day.
-The rule table (tens of rows) is read once, size-checked and folded into
+The rule table (tens of rows) is read once and folded into
 expressions, so no join against it is needed.
 """
 
