@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from actaflow.llm.multiset import once
 
-VALUE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
+#: Characters of the shortest candidate, and of each word around one that are looked at.
+SHORTEST, NEAR = 16, 160
+VALUE = rf"[A-Za-z0-9+/_-]{{{SHORTEST},}}={{0,2}}"
 #: Words that placeholders, identifiers and paths are made of.
 DICTIONARY = ("access", "account", "api", "app", "article", "build", "changeme", "client", "code", "config", "content", "data",
               "default", "demo", "dummy", "example", "file", "here", "home", "image", "index", "insert", "item", "key", "main",
@@ -36,15 +38,30 @@ def candidates(docs: DataFrame, text: Column, path: Column, keep: list[str]) ->
     number of its word in the text), ``value``, ``before`` (two words and what
     precedes the value in its own), ``after`` (the next word) and ``path``.
 
-    Null and empty texts have none.
+    A word may hold several, as in ``name=value``.  Of each word around a value
+    only the ``NEAR`` closest characters are kept, so that a long word with
+    many values is not copied for each.  Null and empty texts have none.
     """
+    end = lambda x: F.substring(x, -NEAR, NEAR)
+
+    def values(word: Column) -> Column:
+        # Each string with what lies between it and the one before; a few of
+        # them are always longer than NEAR.
+        pieces = F.zip_with(word["between"], word["values"], lambda between, value: end(F.concat(between, value)))
+        few = NEAR // SHORTEST
+        return once(pieces, lambda pieces: F.transform(word["values"], lambda value, i: F.struct(
+            word["at"].alias("at"), value.alias("value"),
+            F.concat_ws(" ", word["lead"], end(F.concat(F.array_join(F.slice(pieces, F.greatest(i - few, F.lit(0)) + 1, F.least(i, F.lit(few))), ""),
+                                                        F.get(word["between"], i)))).alias("before"),
+            word["after"].alias("after"))))
+
     def found(words: Column) -> Column:
         word = lambda i: F.coalesce(F.get(words, i), F.lit(""))
-        places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: (F.length(word(i)) >= 16) & word(i).rlike("[0-9]") & word(i).rlike(VALUE))
-        return F.transform(places, lambda i: F.struct(
-            i.alias("at"), F.regexp_extract(word(i), VALUE, 0).alias("value"),
-            F.concat_ws(" ", word(i - 2), word(i - 1), F.regexp_extract(word(i), f"^(.*?){VALUE}", 1)).alias("before"),
-            word(i + 1).alias("after")))
+        places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: (F.length(word(i)) >= SHORTEST) & word(i).rlike("[0-9]") & word(i).rlike(VALUE))
+        return F.filter(F.flatten(F.transform(places, lambda i: once(F.struct(
+            i.alias("at"), F.regexp_extract_all(word(i), F.lit(VALUE), F.lit(0)).alias("values"), F.split(word(i), VALUE, -1).alias("between"),
+            F.concat_ws(" ", end(word(i - 2)), end(word(i - 1))).alias("lead"), F.substring(word(i + 1), 1, NEAR).alias("after")), values))),
+            lambda x: x["value"].rlike("[0-9]"))
 
     rows = docs.select(*keep, F.coalesce(path, F.lit("")).alias("path"),
                        F.explode_outer(once(F.split(F.coalesce(text, F.lit("")), r"\s+"), found)).alias("found"))

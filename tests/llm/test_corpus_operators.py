@@ -224,6 +224,20 @@ def test_secrets_are_told_from_lookalikes(spark, odd, empty):
     assert candidates(odd, F.col("text"), F.col("source"), ["doc_id"]).count() == 0
 
 
+def test_every_secret_of_a_word_is_a_candidate(spark):
+    # Made-up credentials.
+    one, two = "wJalr7XUtnFEMI/K7MDENG", "ghp_16C7e42F292c6912E7"
+    texts = [f"set aws_secret_access_key={one} now", f"GITHUB_PERSONAL_ACCESS_TOKEN={two}", f"https://a.example/a/long/path/to/some/page?token={two}",
+             f'{{"id":"{one}","nothing_to_see_here":"x","password":"{two}"}}', ",".join(f"{one}{i}" for i in range(300)) + f",key:{two}"]
+    docs = spark.createDataFrame([(i, t, "s", "k", 1) for i, t in enumerate(texts)], DOCS)
+    rows = candidates(docs, F.col("text"), F.col("source"), ["doc_id"]).collect()
+    found = {i: [(r.value, r.before) for r in rows if r.doc_id == i] for i in range(5)}
+    assert found[0] == [(one, " set aws_secret_access_key=")] and found[1] == [(two, "  GITHUB_PERSONAL_ACCESS_TOKEN=")]
+    assert found[2] == [(two, "  https://a.example/a/long/path/to/some/page?token=")]
+    assert found[3] == [(one, '  {"id":"'), (two, "  " + texts[3].split(two)[0])]
+    assert [v for v, _ in found[4]] == [*(f"{one}{i}" for i in range(300)), two] and found[4][-1][1] == "  " + texts[4].split(two)[0][-160:]
+
+
 @pytest.mark.parametrize("job", [jobs.site_lines, jobs.simhash_groups, jobs.byte_token_counts, jobs.word_tokens])
 def test_jobs_return_every_document(spark, data_root, job):
     root = os.path.join(data_root, "sf0.001")
