@@ -52,14 +52,20 @@ def fingerprint(text: Column, border: str = BORDER) -> Column:
     return once(parts, lanes)
 
 
+def _each(fp: Column, other: Column, lanes: Callable[[Column, Column], Column], count: Callable[[Column, Column], Column]) -> Column:
+    """``lanes`` of every two longs with sums, ``count`` of the two numbers of paragraphs."""
+    placed = F.transform(fp, lambda x, i: F.struct(x.alias("x"), i.alias("i")))
+    return F.zip_with(placed, other, lambda a, b: F.when(a["i"] < 15 * HASHES, lanes(a["x"], b)).otherwise(count(a["x"], b)))
+
+
 def insert(fp: Column, other: Column) -> Column:
     """Fingerprint of two texts' paragraphs together."""
-    return F.zip_with(fp, other, lambda a, b: (a + b).bitwiseAND(F.lit(SUMS)))
+    return _each(fp, other, lambda a, b: (a + b).bitwiseAND(F.lit(SUMS)), lambda a, b: a + b)
 
 
 def delete(fp: Column, part: Column) -> Column:
     """Fingerprint after the paragraphs of ``part`` are taken out of ``fp``."""
-    return F.zip_with(fp, part, lambda a, b: (a.bitwiseOR(F.lit(SPARE)) - b).bitwiseAND(F.lit(SUMS)))
+    return _each(fp, part, lambda a, b: (a.bitwiseOR(F.lit(SPARE)) - b).bitwiseAND(F.lit(SUMS)), lambda a, b: a - b)
 
 
 def as_text(fp: Column) -> Column:
@@ -68,11 +74,15 @@ def as_text(fp: Column) -> Column:
 
 
 def _squares(lanes: Column, count: Column) -> Column:
-    """Sum of the squares of the lanes read as sums of +1 and -1."""
+    """Sum of the squares of the lanes read as sums of +1 and -1.
+
+    A lane is known modulo 2^14, so such a sum is known modulo 2^15.  It is
+    about the root of the number of paragraphs, so the value nearest zero is
+    right for texts of many millions of them.
+    """
     def square(x: Column, i: int) -> Column:
         lane = F.shiftrightunsigned(x, 15 * i).bitwiseAND(F.lit(0x3FFF))
-        lane = F.when(lane >= 0x2000, lane - 0x4000).otherwise(lane)
-        return F.pow(2 * lane - count, F.lit(2))
+        return F.pow((2 * lane - count + 0x4000).bitwiseAND(F.lit(0x7FFF)) - 0x4000, F.lit(2))
 
     return F.aggregate(lanes, F.lit(0.0), lambda total, x: total + square(x, 0) + square(x, 1) + square(x, 2) + square(x, 3))
 

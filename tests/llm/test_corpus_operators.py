@@ -111,6 +111,14 @@ def test_fingerprints_add_and_subtract(odd, spark):
     assert odd.select(M.as_text(M.fingerprint(F.col("text"))).alias("f")).where("length(f) = 465").count() == odd.count()
 
 
+def test_fingerprints_of_very_long_texts(spark):
+    text = lambda name: F.array_join(F.transform(F.sequence(F.lit(1), F.lit(20_000)), lambda i: F.concat(F.lit(name), i.cast("string"))), "\n")
+    prints = spark.range(1).select(M.fingerprint(text("a")).alias("a"), M.fingerprint(text("b")).alias("b"))
+    r = prints.select(M.likeness(F.col("a"), F.col("b")), M.likeness(F.col("a"), F.col("a")),
+                      M.delete(M.insert(F.col("a"), F.col("b")), F.col("b")) == F.col("a"), M.insert(F.col("a"), F.col("b"))[15 * M.HASHES]).first()
+    assert r[0] < 0.4 and tuple(r)[1:] == (1.0, True, 40_000)
+
+
 def test_quality_is_learnt_and_holds_on_new_texts(spark, odd, empty):
     # Made-up texts: good prose, and shouting.
     rows = [(i, sentence(i, 30) if i % 3 else sentence(i, 30).upper() + "!!!", "s", "k", 1) for i in range(300)]
