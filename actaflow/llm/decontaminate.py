@@ -1,14 +1,13 @@
 """Search of texts for passages of benchmark items.
 
-A window as long as an item slides over each text.  Windows and items get
-SimHash fingerprints of their word shingles.  A fingerprint is cut into eight
-blocks; two of them at most 15 bits apart have a block that differs in one bit
-at most.  Looking up every block of a window among the items' blocks and their
-one-bit neighbours therefore finds every item within 15 bits.  The exact
-similarity of the shingles, each weighted by how often it occurs, then decides.
-
-Windows that share no shingle with an item of their size have similarity 0, so
-no fingerprint is made for them.  All of it is plain DataFrame operations.
+A window as long as an item slides over each text, and is compared with the
+item by the word shingles they share, each weighted by how often it occurs.
+
+No window that is similar enough is missed.  The wanted similarity sets how
+many shingles a window must share at least.  Only windows with that many
+shingles of items of their size are made.  A window can lack so few of an
+item's shingles that one of its first ones must be the item's, and these few
+are looked up.  All of it is plain DataFrame operations.
 """
 
 from __future__ import annotations
@@ -19,9 +18,6 @@ from pyspark.sql import functions as F
 from actaflow.llm.multiset import once
 from actaflow.sources.tables import materialize
 
-BLOCKS, BITS = 8, 8
-#: Largest distance that the blocks find for certain.
-RADIUS = 2 * BLOCKS - 1
 #: Shingles of the items, and hashes of texts that share one, that may be
 #: broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -39,25 +35,6 @@ def shingles(text: Column, words: int) -> Column:
                 lambda hashes: F.when(F.size(hashes) >= words, rolled(hashes)).otherwise(F.array().cast("array<bigint>")))
 
 
-def simhash(hashes: Column) -> Column:
-    """64-bit fingerprint: a bit is 1 if it is in over half of the hashes.
-    Counts of bits i and i + 32 lie in the two halves of a long."""
-    half = F.size(hashes) / 2
-
-    def bits(i: Column) -> Column:
-        return once(F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + F.call_function(
-            "shiftrightunsigned", h, i).bitwiseAND(F.lit(1 << 32 | 1))), lambda both: (
-            F.when(F.shiftright(both, 32) > half, F.call_function("shiftleft", F.lit(1 << 32), i)).otherwise(F.lit(0).cast("long"))
-            .bitwiseOR(F.when(both.bitwiseAND(F.lit((1 << 32) - 1)) > half, F.call_function("shiftleft", F.lit(1).cast("long"), i))
-                       .otherwise(F.lit(0).cast("long")))))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(31)), F.lit(0).cast("long"), lambda out, i: out.bitwiseOR(bits(i)))
-
-
-def _blocks(fp: Column) -> list[Column]:
-    return [F.shiftrightunsigned(fp, BITS * i).bitwiseAND(F.lit((1 << BITS) - 1)) for i in range(BLOCKS)]
-
-
 def _counted(hashes: Column) -> Column:
     """Each distinct hash with how often it occurs."""
     return F.transform(F.array_distinct(hashes), lambda h: F.struct(
@@ -75,13 +52,20 @@ def leaks(docs: DataFrame, items: DataFrame, words: int = 5, similarity: float =
     tell a copy from chance and match nothing.  Null texts count as empty.
     Rows that share an id are searched one by one and reported together.
     """
+    # Items may share an id, so each gets a number.
     bench = materialize(items.select(F.col(item_col).alias("item"), shingles(F.col(text_col), words).alias("shingles"))
                         .where(F.size("shingles") > 0)
-                        .select("item", "shingles", F.size("shingles").alias("size"), simhash(F.col("shingles")).alias("item_fp"),
+                        .select(F.monotonically_increasing_id().alias("number"), "item", F.size("shingles").alias("size"),
                                 _counted(F.col("shingles")).alias("counted")), "benchmark")
-    known = bench.select("size", F.explode("shingles").alias("shingle")).distinct()
-    if known.count() <= BROADCAST_ROWS:
-        known = F.broadcast(known)
+    keys = bench.select("number", "size", F.explode("counted.h").alias("shingle"))
+    known = keys.select("size", "shingle").distinct()
+    if keys.count() <= BROADCAST_ROWS:
+        keys, known, bench = F.broadcast(keys), F.broadcast(known), F.broadcast(bench)
+
+    def least_shared(length: Column) -> Column:
+        """Shingles that a window of ``length`` must share with an item; the
+        small number keeps rounding from asking for one too many."""
+        return F.greatest(F.lit(1), F.ceil((F.col("size") + length) * (similarity / (1 + similarity)) - 1e-6).cast("int"))
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     row = F.xxhash64("id", "text").alias("row")
@@ -90,14 +74,22 @@ def leaks(docs: DataFrame, items: DataFrame, words: int = 5, similarity: float =
     hits = (texts.select(row, shingles(F.col("text"), words).alias("shingles"))
             .select("row", F.size("shingles").alias("length"), F.posexplode_outer("shingles").alias("at", "shingle"))
             .join(known, "shingle"))
-    # Every start of a window of that size around a shared shingle.
-    last = F.greatest(F.lit(0), F.col("length") - F.col("size"))
-    starts = (hits.groupBy("row", "size", "length").agg(F.collect_set("at").alias("at"))
-              .select("row", "size", F.array_distinct(F.flatten(F.transform("at", lambda at: F.sequence(
-                  F.least(last, F.greatest(F.lit(0), at - F.col("size") + 1)), F.least(last, at))))).alias("starts")))
-    starts = materialize(starts, "benchmark-hits")
-
-    # Texts without a shared shingle are left out before the join shuffles them.
+    # Every start of a window that holds enough of the places in ``at``: from
+    # each place on, as many as needed must end inside the window.
+    width = F.least("size", "length")
+
+    def around(i: Column) -> Column:
+        low = F.greatest(F.lit(0), F.get("at", i + F.col("needed") - 1) - width + 1)
+        high = F.least(F.col("length") - width, F.get("at", i))
+        return F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+
+    starts = (hits.groupBy("row", "size", "length").agg(F.sort_array(F.collect_set("at")).alias("at"))
+              .withColumn("needed", least_shared(width)).where(F.size("at") >= F.col("needed"))
+              .select("row", "size", F.array_distinct(F.flatten(F.transform(
+                  F.sequence(F.lit(0), F.size("at") - F.col("needed")), around))).alias("starts")))
+    starts = materialize(starts.where(F.size("starts") > 0), "benchmark-hits")
+
+    # Texts without such a window are left out before the join shuffles them.
     found, rows = texts.select("id", "text", row), starts.select("row").distinct()
     if rows.count() <= BROADCAST_ROWS:
         found = found.join(F.broadcast(rows), "row", "left_semi")
@@ -105,12 +97,14 @@ def leaks(docs: DataFrame, items: DataFrame, words: int = 5, similarity: float =
                .select("id", "size", "starts", shingles(F.col("text"), words).alias("shingles"))
                .select("id", "size", F.explode_outer(F.transform("starts", lambda s: F.struct(
                    s.alias("start"), F.slice("shingles", s + 1, F.col("size")).alias("shingles")))).alias("window"))
-               .select("id", "size", "window.start", "window.shingles", simhash(F.col("window.shingles")).alias("fp")))
-    keys = bench.select("item", "size", "item_fp", "counted", F.posexplode(F.array(*_blocks(F.col("item_fp")))).alias("block", "bits")).select(
-        "item", "size", "item_fp", "counted", "block", F.explode(F.array("bits", *[F.col("bits").bitwiseXOR(F.lit(1 << b)) for b in range(BITS)])).alias("bits"))
-    near = (windows.select("*", F.posexplode(F.array(*_blocks(F.col("fp")))).alias("block", "bits"))
-            .join(keys, ["size", "block", "bits"])
-            .where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= RADIUS))
+               .select("id", "size", "window.start", "window.shingles")
+               .withColumn("spare", F.size("shingles") - least_shared(F.size("shingles"))))
+    first = F.slice("shingles", F.lit(1), F.col("spare") + 1)
+    # A window meets an item under each first shingle they share; one is enough.
+    near = (windows.select("*", F.explode_outer(F.array_distinct(first)).alias("shingle"))
+            .join(keys, ["size", "shingle"]).join(bench.drop("size"), "number")
+            .where((F.get(F.array_intersect(first, F.col("counted.h")), F.lit(0)) == F.col("shingle"))
+                   & (F.size(F.array_except("shingles", F.col("counted.h"))) <= F.col("spare"))))
     shared = F.aggregate("counted", F.lit(0), lambda total, x: total + F.least(
         x["n"], F.size(F.filter("shingles", lambda h: h == x["h"]))))
     scored = near.select("id", "item", "start", (shared / (F.col("size") + F.size("shingles") - shared)).alias("similarity"))

@@ -190,6 +190,14 @@ def test_leaks_match_every_window(spark, odd, empty):
     assert leaks(odd, bench).count() == leaks(empty, bench).count() == leaks(docs, empty.withColumnRenamed("doc_id", "item_id")).count() == 0
 
 
+def test_lightly_edited_passages_are_all_found(spark):
+    # Nine shingles each, of which the edited first word changes one: similarity 0.8.
+    items = [(i, sentence(1000 + i, 13)) for i in range(1500)]
+    docs = spark.createDataFrame([(i, "other " + t.split(" ", 1)[1]) for i, t in items], "doc_id long, text string")
+    found = leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(i, i, 0.8) for i, _ in items]
+
+
 def test_archives_of_both_versions_become_warc(spark):
     # Made-up captures; the last one is cut off.
     big = b"<p>" + b"z" * 1200
