@@ -33,18 +33,22 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id.  Rows
-    that repeat its id and text go; documents without an id all stay."""
-    groups = near_duplicates(docs, words=3, radius=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    text = F.xxhash64("text").alias("text_hash")
-    kept = docs.join(first, "doc_id", "left_semi").select("*", text).dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)
-    return kept.unionByName(docs.where("doc_id is null"))
+    that repeat its id and text go.  Documents without an id come after all
+    others, under a large number made from their text."""
+    text = F.xxhash64("text")
+    made = F.shiftrightunsigned(text, 2).bitwiseOR(F.lit(1 << 62))
+    rows = docs.select("*", F.coalesce(F.col("doc_id").cast("long"), made).alias("row_id"), text.alias("text_hash"))
+    groups = near_duplicates(rows, words=3, radius=3, id_col="row_id")
+    first = groups.where("row_id = component_id").select("row_id").distinct()
+    return rows.join(first, "row_id", "left_semi").dropDuplicates(["row_id", "text_hash"]).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    found = leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no passage of a benchmark item.  Rows are told apart
+    by a hash of id and text, as ids can be missing or shared."""
+    rows = docs.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    found = leaks(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), id_col="row_hash")
+    return rows.join(found.select("row_hash").distinct(), "row_hash", "left_anti").select(docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from actaflow.llm import archives as A
 from actaflow.llm import bpe, jobs
 from actaflow.llm import multiset as M
@@ -198,6 +199,16 @@ def test_lightly_edited_passages_are_all_found(spark):
     assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(i, i, 0.8) for i, _ in items]
 
 
+def test_rows_without_an_id_are_cleaned_like_others(spark, tmp_path):
+    spark.createDataFrame([(1, sentence(5, 30))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, sentence(5, 30)), (None, sentence(1)), (None, sentence(1)), (None, sentence(2)), (7, sentence(2)), (7, sentence(3)), (8, sentence(5, 30))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = corpus_pipeline.drop_leaks(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, clean.collect())) == Counter(rows[1:6])
+    kept = corpus_pipeline.keep_one_copy(spark, clean, str(tmp_path)).collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[1], rows[4], rows[5]])
+
+
 def test_archives_of_both_versions_become_warc(spark):
     # Made-up captures; the last one is cut off.
     big = b"<p>" + b"z" * 1200
