@@ -45,8 +45,9 @@ def fingerprint(text: Column, border: str = BORDER) -> Column:
         return F.array(*[F.aggregate(hashes, F.lit(0).cast("long"), lambda total, x: (
             total + F.shiftrightunsigned(x, i).bitwiseAND(F.lit(ONES))).bitwiseAND(F.lit(SUMS))) for i in range(15)])
 
+    # The seed comes first, so that each hash reads the paragraph anew.
     def lanes(found: Column) -> Column:
-        return F.concat(*[once(F.transform(found, lambda x: F.xxhash64(x, F.lit(seed))), sums) for seed in range(HASHES)],
+        return F.concat(*[once(F.transform(found, lambda x: F.xxhash64(F.lit(seed), x)), sums) for seed in range(HASHES)],
                         F.array(F.size(found).cast("long")))
 
     return once(parts, lanes)

@@ -112,6 +112,12 @@ def test_fingerprints_add_and_subtract(odd, spark):
     assert odd.select(M.as_text(M.fingerprint(F.col("text"))).alias("f")).where("length(f) = 465").count() == odd.count()
 
 
+def test_each_group_of_lanes_hashes_the_paragraph(spark):
+    found = spark.range(1).select(M.fingerprint(F.lit("one paragraph"))).first()[0]
+    hashes = [xxh64_intdigest(b"one paragraph", xxh64_intdigest(seed.to_bytes(4, "little"), 42)) for seed in range(M.HASHES)]
+    assert found == [*(h >> i & M.ONES for h in hashes for i in range(15)), 1]
+
+
 def test_fingerprints_of_very_long_texts(spark):
     text = lambda name: F.array_join(F.transform(F.sequence(F.lit(1), F.lit(20_000)), lambda i: F.concat(F.lit(name), i.cast("string"))), "\n")
     prints = spark.range(1).select(M.fingerprint(text("a")).alias("a"), M.fingerprint(text("b")).alias("b"))
