@@ -6,18 +6,23 @@ tables, and returns a DataFrame over the whole table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actaflow.llm import bpe
 from actaflow.llm.boilerplate import drop_boilerplate
 from actaflow.llm.decontaminate import leaks
+from actaflow.llm.fim import fill_in_middle, restore
+from actaflow.llm.pagetext import page_text
 from actaflow.llm.quality import fit_quality, quality_score
 from actaflow.llm.simhash import near_duplicates
 from actaflow.llm.tokencount import token_counts
 from actaflow.llm.tokenfiles import read_token_files, write_token_files
+from actaflow.llm.vectorcodes import compress
 from actaflow.llm.wordcache import tokenizer_path
-from actaflow.sources.tables import fresh_dir, table_path
+from actaflow.sources.tables import fresh_dir, materialize, table_path
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -81,3 +86,32 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, and which."""
     return leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page."""
+    pages = _table(spark, root, "pages").select("page_id", "url", page_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding as eight hexadecimal codes, with its error, the
+    error of all vectors of its label, and a digest of the codebooks."""
+    codebooks, coded = compress(_table(spark, root, "embeddings"), keep=["label"])
+    numbers = ",".join(str(x) for book in codebooks for x in book.flatten())
+    coded = materialize(coded, "vector-codes")
+    # Written first, so that Spark knows how small it is and need not shuffle the vectors.
+    labels = materialize(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digits = F.transform("code", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def infill_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document in fill-in-the-middle form, as digests, and whether it can
+    be put together again."""
+    made = fill_in_middle(_table(spark, root, "documents"))
+    chars = lambda c: F.char_length(c).cast("long")
+    return made.select("doc_id", "n", "form", chars("prefix").alias("prefix_chars"), chars("middle").alias("middle_chars"),
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
