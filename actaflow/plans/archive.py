@@ -80,14 +80,16 @@ def snapshot_or_load(spark: SparkSession, root: str, name: str = "relevant_artic
 
 
 def write_digests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write one text file for each section and day, and return what these
+    files hold."""
     out = out or output_dir(spark, "digest_files", root)
-    return write_digests_df(read_table(spark, root, "digests"), out)
+    return read_texts(spark, *write_digests_df(read_table(spark, root, "digests"), out))
 
 
 def read_digests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Files written by write_digests, read back from their locations."""
     out = out or output_dir(spark, "digest_files", root)
-    write_digests(spark, root, out)
+    write_digests_df(read_table(spark, root, "digests"), out)
     return read_texts(spark, out)
 
 

@@ -95,7 +95,7 @@ def build_digests(spark: SparkSession, root: str) -> DataFrame:
 def daily_digest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build every day's bulletin, write one text file per section and day
     under ``out`` (replacing only the days rebuilt) and return the bodies
-    written.
+    written.  A day of the archive that has no items any more loses its file.
 
     The bodies are materialised once and both the text files and the result
     come from that copy, so the bulletins are built once, the files hold
@@ -104,7 +104,7 @@ def daily_digest(spark: SparkSession, root: str, out: str | None = None) -> Data
     """
     out = out or output_dir(spark, "daily_digest", root)
     bodies = materialize(build_digests(spark, root), "daily_digest")
-    write_texts(bodies, out)
+    write_texts(bodies, out, articles(spark, root).select(F.lit(2).alias("secao"), "pub_date"))
     return bodies.select("pub_date", "secao", "body")
 
 

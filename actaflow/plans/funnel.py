@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from actaflow.operators import funnel as FN
 from actaflow.sources.capture_log import scan_capture_log as scan_log
 from actaflow.sources.listing import extract_listing as extract_df
-from actaflow.sources.listing import failed_pages
+from actaflow.sources.listing import failed_pages, parse_pages
 from actaflow.sources.objects import list_files as list_files_df
 from actaflow.sources.tables import materialize, output_dir, read_table
 
@@ -74,7 +74,7 @@ def extract_listing(spark: SparkSession, root: str, report: str | None = None) -
     """Listed entries of every parsable page.  Pages that do not parse are
     written with their page_id to ``report`` (by default a folder under the
     shared output) for follow-up."""
-    pages = _t(spark, root, "listing_pages")
+    pages = materialize(parse_pages(_t(spark, root, "listing_pages")), "parsed-pages")
     report = report or output_dir(spark, "extract_listing_failed", root)
     failed_pages(pages).write.mode("overwrite").parquet(report)
     return extract_df(pages)

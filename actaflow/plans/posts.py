@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from actaflow.operators import posts as P
+from actaflow.sources.dayfolders import replace_days
 from actaflow.sources.tables import materialize, output_dir, read_table, write_tasks
 
 POST_COLUMNS = ["digest_id", "pub_date", "secao", "seq", "reply_to_seq", "text", "weighted_len", "fits", "error"]
@@ -113,9 +114,6 @@ def outbox_rows(posts: DataFrame) -> DataFrame:
                      "digest_id", "secao", "seq", "text")
 
 
-OUTBOX = "send_order INT, digest_id BIGINT, secao INT, seq INT, text STRING"
-
-
 def write_outbox(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write each day's posts in send order to an outbox partitioned by
     pub_date and return the rebuilt days as read back.
@@ -125,16 +123,11 @@ def write_outbox(spark: SparkSession, root: str, out: str | None = None) -> Data
     """
     out = out or output_dir(spark, "outbox", root)
     rows = materialize(outbox_rows(digest_to_posts(spark, root)), "outbox")
-    (rows.repartition(write_tasks(spark), "pub_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("pub_date").parquet(out))
-    days = digests(spark, root).select("pub_date").distinct()
-    stored = spark.read.schema(OUTBOX + ", pub_date DATE").parquet(out)
-    emptied = (stored.select("pub_date").distinct().join(days, "pub_date", "left_semi")
-               .join(rows.select("pub_date").distinct(), "pub_date", "left_anti"))
-    for day in emptied.collect():
-        spark.createDataFrame([], OUTBOX).write.mode("overwrite").parquet(f"{out}/pub_date={day.pub_date}")
-    back = spark.read.schema(OUTBOX + ", pub_date DATE").parquet(out)
-    return back.join(days, "pub_date", "left_semi").select("pub_date", "send_order", "digest_id", "secao", "seq", "text")
+    written = replace_days(rows.repartition(write_tasks(spark), "pub_date"), out, "parquet",
+                           digests(spark, root).select("pub_date").distinct())
+    if not written:
+        return rows
+    return spark.read.schema(rows.schema).option("basePath", out).parquet(*written).select(*rows.columns)
 
 
 # --- reference SQL (DuckDB over the tables as views) -------------------------

@@ -3,7 +3,9 @@
 Fields are always quoted.  A null is written as the marker ``\\N`` (the
 usual Hive and PostgreSQL convention) and an empty string as ``""``, so the
 two stay apart on the way back.  A text that starts with a backslash gets
-another one, which is taken off on reading.  Leading and trailing white space
+another one, which is taken off on reading.  CSV readers drop NUL characters,
+so a text with some starts with the mark ``\\0`` and writes them as ``%00``, and
+``%`` as ``%25``.  Leading and trailing white space
 is kept, quotes are doubled, and line breaks
 inside a field (CR and LF) survive because the reader parses multi-line
 records.  Timestamps are written with microseconds and their
@@ -22,6 +24,7 @@ LOCAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 TIMESTAMP_FORMAT = LOCAL_FORMAT + "XXX"
 DATE_FORMAT = "yyyy-MM-dd"
 NULL_MARKER = "\\N"
+NUL_MARKER = "\\0"
 
 
 def _options() -> dict[str, str]:
@@ -43,10 +46,21 @@ def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
     return df.select(*[change(df[c]).alias(c) if kind == "string" else df[c] for c, kind in df.dtypes])
 
 
+def _escaped(c: Column) -> Column:
+    nul = F.replace(F.replace(c, F.lit("%"), F.lit("%25")), F.lit("\0"), F.lit("%00"))
+    return (F.when(c.contains("\0"), F.concat(F.lit(NUL_MARKER), nul))
+            .when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def _unescaped(c: Column) -> Column:
+    rest = lambda n: c.substr(F.lit(n + 1), F.length(c))
+    nul = F.replace(F.replace(rest(2), F.lit("%00"), F.lit("\0")), F.lit("%25"), F.lit("%"))
+    return F.when(c.startswith(NUL_MARKER), nul).when(c.startswith("\\"), rest(1)).otherwise(c)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as quoted CSV files with a header under ``path``."""
-    df = _texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
-    df.write.mode("overwrite").options(**_options()).option("quoteAll", "true").csv(path)
+    _texts(df, _escaped).write.mode("overwrite").options(**_options()).option("quoteAll", "true").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -55,7 +69,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     opts["emptyValue"] = ""
     rows = (spark.read.schema(schema).options(**opts).option("multiLine", "true")
             .option("mode", "FAILFAST").csv(path))
-    return _texts(rows, lambda c: F.when(c.startswith("\\"), c.substr(F.lit(2), F.length(c))).otherwise(c))
+    return _texts(rows, _unescaped)
 
 
 def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:

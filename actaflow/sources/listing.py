@@ -33,16 +33,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "pub_date", "bucket", listed_entries(F.col("html")).alias("entries"))
 
 
-def extract_listing(pages: DataFrame) -> DataFrame:
-    """One row per listed entry of every parsable page."""
-    parsed = parse_pages(pages).where(F.col("entries").isNotNull())
-    exploded = parsed.select("page_id", "pub_date", "bucket",
+def extract_listing(parsed: DataFrame) -> DataFrame:
+    """One row per listed entry of every page of ``parse_pages`` that was parsable."""
+    exploded = parsed.where(F.col("entries").isNotNull()).select("page_id", "pub_date", "bucket",
                              F.posexplode("entries").alias("entry_pos", "entry"))
     return exploded.select("page_id", "pub_date", "bucket", F.col("entry_pos").cast("int"),
                            F.col("entry")["url"].alias("url"), F.col("entry")["urlTitle"].alias("url_title"),
                            "entry")
 
 
-def failed_pages(pages: DataFrame) -> DataFrame:
-    """Pages whose params JSON is missing or unparsable."""
-    return parse_pages(pages).where(F.col("entries").isNull()).select("page_id", "pub_date", "bucket")
+def failed_pages(parsed: DataFrame) -> DataFrame:
+    """Pages of ``parse_pages`` whose params JSON is missing or unparsable."""
+    return parsed.where(F.col("entries").isNull()).select("page_id", "pub_date", "bucket")

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actaflow.sources.tables import write_tasks
+from actaflow.sources.dayfolders import replace_days
+from actaflow.sources.tables import materialize, write_tasks
 
 LOCATION_PATTERN = r"/secao=([^/]+)/pub_date=([^/]+)/[^/]*$"
 
@@ -25,24 +26,26 @@ def latest_per_day(digests: DataFrame) -> DataFrame:
         "secao", "pub_date", F.col("b.body").alias("body"))
 
 
-def write_texts(df: DataFrame, path: str) -> None:
-    """Write ``body`` of rows unique in (secao, pub_date) as one file each.
+def write_texts(df: DataFrame, path: str, days: DataFrame) -> list[str]:
+    """Write ``body`` of rows unique in (secao, pub_date) as one file each, and
+    return their folders.  Of ``days`` (secao, pub_date), those without a row
+    lose their old file.
 
     Rows are clustered by their folder first, so each (secao, pub_date) is
     written by exactly one task and ends up as exactly one file; the task
     count is explicit so that the files are spread over all cores.
     """
-    (df.select("secao", "pub_date", "body")
-     .repartition(write_tasks(df.sparkSession), "secao", "pub_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("lineSep", "\n").partitionBy("secao", "pub_date").text(path))
+    rows = df.select("body", "secao", "pub_date").repartition(write_tasks(df.sparkSession), "secao", "pub_date")
+    return replace_days(rows, path, "text", days.select("secao", "pub_date").distinct())
 
 
-def read_texts(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under ``path``: secao and pub_date from its folder,
+def read_texts(spark: SparkSession, *paths: str) -> DataFrame:
+    """One row per file under ``paths``: secao and pub_date from its folder,
     body its whole content without one final newline."""
+    if not paths:
+        return spark.createDataFrame([], "secao INT, pub_date DATE, body STRING")
     # text() sets its own wholetext option, so it is passed there.
-    raw = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    raw = spark.read.option("recursiveFileLookup", True).text(list(paths), wholetext=True)
     loc = F.col("_metadata.file_path")
     return raw.select(
         F.regexp_extract(loc, LOCATION_PATTERN, 1).cast("int").alias("secao"),
@@ -50,10 +53,8 @@ def read_texts(spark: SparkSession, path: str) -> DataFrame:
         F.regexp_replace(F.col("value"), r"\n\z", "").alias("body"))
 
 
-def write_digests(digests: DataFrame, path: str) -> DataFrame:
-    """Write the latest digest of each (secao, pub_date) and return the
-    files of those days as read back."""
-    chosen = latest_per_day(digests)
-    write_texts(chosen, path)
-    days = chosen.select("secao", "pub_date")
-    return read_texts(digests.sparkSession, path).join(days, ["secao", "pub_date"], "left_semi")
+def write_digests(digests: DataFrame, path: str) -> list[str]:
+    """Write the latest digest of each (secao, pub_date), and return the folders
+    written."""
+    chosen = materialize(latest_per_day(digests), "latest-digests")
+    return write_texts(chosen, path, chosen)

@@ -160,7 +160,7 @@ def test_capture_count_stream_counts_items_once(spark):
 
 def test_csv_keeps_every_value(spark):
     # Made-up values chosen to break naive CSV handling.
-    rows = [(1, T0, None, "", ' a "q", b ', "x\r\ny\nz"), (2, T0, "\xa0Min\xa0", None, "", "  "),
+    rows = [(1, T0, None, "", ' a "q", b ', "x\r\ny\nz"), (4, T0, "\0", "a\0%00\\b%25", "\\0%00", "\\\0"), (2, T0, "\xa0Min\xa0", None, "", "  "),
             (3, T0 + dt.timedelta(microseconds=7), "a,b", "l1\nl2", None, None)]
     df = spark.createDataFrame(rows, "article_id bigint, captured_at timestamp, orgao string, fulltext string, "
                                      "data_pub string, url string")
@@ -179,7 +179,7 @@ def test_text_files_round_trip(spark):
             (3, d2, 1, "C\n", T0)]
     digests = spark.createDataFrame(rows, schema_of("digests"))
     out = fresh() + "/files"
-    got = {(r.secao, r.pub_date): r.body for r in write_digests(digests, out).collect()}
+    got = {(r.secao, r.pub_date): r.body for r in read_texts(spark, *write_digests(digests, out)).collect()}
     assert got == {(2, d1): "B newer", (1, d2): "C\n"}
     # Rewriting one day leaves the other day's file alone.
     write_digests(digests.where(F.col("digest_id") == 1), out)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from actaflow.operators import funnel as FN
 from actaflow.plans.funnel import capture_funnel
-from actaflow.sources.listing import extract_listing
+from actaflow.sources.listing import extract_listing, parse_pages
 
 D1, D2 = dt.date(2021, 3, 4), dt.date(2021, 3, 5)
 
@@ -42,7 +42,7 @@ def test_listing_pages(spark):
     counts = {r.pub_date: r for r in FN.count_listing(pages).collect()}
     assert (counts[D1].n_1, counts[D1].n_2, counts[D1].n_extra, counts[D1].total, counts[D1].status) == (3, 0, 2, 5, "ok")
     assert counts[D2].status == "failed" and counts[D2].total is None
-    entries = extract_listing(pages)
+    entries = extract_listing(parse_pages(pages))
     assert entries.count() == 3 + 2 + 4
     assert {r.url for r in entries.where(F.col("page_id") == 1).collect()} == {"u0", "u1", "u2"}
     failed = FN.failed_stage_rows(pages).collect()

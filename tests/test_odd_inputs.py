@@ -11,11 +11,12 @@ from actaflow.functions import text as T
 from actaflow.operators.articles import current_articles, relevant
 from actaflow.operators.classify import classify_first_match, collect_rules
 from actaflow.operators.dates import day_from_text
-from actaflow.plans import posts
+from actaflow.plans import digest, posts
 from actaflow.sources.csvio import csv_roundtrip
 from actaflow.sources.rules import load_rules_csv
 from actaflow.sources.strictjson import json_object
 from actaflow.sources.tables import fresh_dir
+from actaflow.sources.textfiles import read_texts
 
 # Text, and what becomes of it; taken from the written rules.
 RANKS = {
@@ -52,9 +53,10 @@ def test_long_rule_table_labels_like_a_plain_search(spark):
 
 
 def test_only_json_is_json(spark):
-    texts = ['{"a": 1}', ' {"a": 1} ', "{'a': 1}", '{"a": 1} x', '{"a": 1}, {"a": 2}', '{"a": 1', "", None]
+    texts = ['{"a": 1}', ' {"a": 1} ', "{'a': 1}", '{"a": 1} x', '{"a": 1}, {"a": 2}', '{"a": 1', "", None,
+             '{"a": 1}] text', '{"a": 1}, {"end_of_text": "x"}] text', '{"a": 1, "b": NaN}', '{"a": 1, "b": -Infinity}', '[{"a": 1}]', "1", "null"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(json_object(F.col("t"), "struct<a: int>")["a"].alias("a")).collect()
-    assert [r.a for r in rows] == [1, 1] + [None] * 6
+    assert [r.a for r in rows] == [1, 1] + [None] * 13
 
 
 def test_only_dates_are_dates(spark):
@@ -101,3 +103,20 @@ def test_a_day_whose_posts_have_gone_is_emptied(spark):
         posts.write_outbox(spark, root, out)
         days = {str(r.pub_date) for r in spark.read.parquet(out).select("pub_date").distinct().collect()}
         assert days == ({"2021-03-04", "2021-03-05"} if first == body else {"2021-03-05"})
+
+
+def test_a_day_whose_items_have_gone_loses_its_bulletin(spark):
+    # Made-up articles; the second time, people rank one as irrelevant.
+    out = fresh_dir(spark, "test-bulletins")
+    for rank in (5, 1):
+        root = fresh_dir(spark, "test-articles")
+        rows = [(i, dt.date(2021, 3, 3 + i), dt.datetime(2021, 3, 5), r, "PORTARIA", 2, "1", "Ministério da Saúde", "Nomear ANA para o cargo de chefe.")
+                for i, r in ((1, rank), (2, 5))]
+        frame = spark.createDataFrame(rows, "article_id long, pub_date date, captured_at timestamp, relevancia int, identifica string, "
+                                            "secao int, edicao string, orgao string, fulltext string")
+        frame.write.parquet(root + "/articles.parquet")
+        spark.createDataFrame([(1, "Saúde", "Saúde", 3)], "priority int, regex string, label string, importance int").write.parquet(root + "/label_rules.parquet")
+        bodies = digest.daily_digest(spark, root, out).collect()
+        stored = {(r.pub_date, r.body) for r in read_texts(spark, out).collect()}
+        assert stored == {(r.pub_date, r.body) for r in bodies}
+        assert {r.pub_date.day for r in bodies} == ({4, 5} if rank == 5 else {5})
