@@ -16,6 +16,7 @@ from actaflow.sources.snapshot import snapshot_or_load as snapshot_df
 from actaflow.sources.tables import fresh_dir, materialize, output_dir, read_table, schema_of, table_path
 from actaflow.sources.textfiles import read_texts, write_digests as write_digests_df
 from actaflow.streaming import jobs
+from actaflow.streaming.overdue import read_alerts
 from actaflow.streaming.upsert import merge_latest, read_merged
 
 ARTICLE_COLUMNS = ["article_id", "captured_at", "pub_date", "relevancia", "identifica", "secao", "edicao",
@@ -112,6 +113,15 @@ def stream_digest_items(spark: SparkSession, root: str, out: str | None = None)
     return jobs.read_items(spark, base + "/items", base + "/current")
 
 
+def overdue_captures(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the stream of overdue captures over listings and log until caught up
+    and return the alerts in force."""
+    base = out or fresh_dir(spark, "overdue_captures")
+    q = jobs.overdue_query(spark, table_path(root, "listing_pages"), table_path(root, "capture_log"), base + "/alerts", base + "/checkpoint")
+    q.awaitTermination()
+    return read_alerts(spark, base + "/alerts")
+
+
 # --- reference SQL (DuckDB over the tables as views) -------------------------
 
 VALIDATED_ARTICLES_SQL = """
@@ -141,3 +151,20 @@ CAPTURE_STREAM_COUNTS_SQL = """
 SELECT source, pub_date, count(DISTINCT item_id)::BIGINT AS total
 FROM capture_log WHERE pub_date IS NOT NULL GROUP BY source, pub_date
 """
+
+# Listed links, and when each was captured, against the latest time of both tables.
+OVERDUE_CAPTURES_SQL = """
+WITH pages AS (
+  SELECT pub_date, fetched_at, regexp_extract(html, '(?s)<[^>]*\\sid="params"[^>]*>(.*?)</script>', 1) AS j FROM listing_pages),
+entries AS (
+  SELECT pub_date, fetched_at, unnest(json_extract(j, '$.jsonArray[*]')) AS entry
+  FROM pages WHERE j <> '' AND json_valid(j) AND json_type(j, '$.jsonArray') = 'ARRAY'),
+listed AS (
+  SELECT json_extract_string(entry, '$.url') AS url, min(pub_date) AS pub_date, min(fetched_at) AS listed_at
+  FROM entries GROUP BY 1 HAVING url IS NOT NULL),
+captured AS (SELECT url, min(captured_at) AS captured_at FROM capture_log WHERE source = 'capture' GROUP BY url),
+clock AS (SELECT greatest((SELECT max(fetched_at) FROM listing_pages), (SELECT max(captured_at) FROM capture_log)) AS now)
+SELECT url, pub_date, listed_at, captured_at
+FROM listed LEFT JOIN captured USING (url), clock
+WHERE listed_at + INTERVAL 24 HOUR < now AND (captured_at IS NULL OR captured_at > listed_at + INTERVAL 24 HOUR)
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from actaflow.functions import text as T
 from actaflow.operators import acts as A
+from actaflow.operators import corrections
 from actaflow.operators import digest as D
 from actaflow.operators.articles import current_articles, relevant
 from actaflow.operators.classify import first_match_label, weight_of
@@ -108,6 +109,11 @@ def daily_digest(spark: SparkSession, root: str, out: str | None = None) -> Data
     return bodies.select("pub_date", "secao", "body")
 
 
+def digest_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Changes to each day's bulletin after its publication day."""
+    return corrections.digest_corrections(articles(spark, root), rules_list(spark, root))
+
+
 def count_routes(spark: SparkSession, root: str) -> DataFrame:
     """Relevant current articles per day and section, with and without acts."""
     cur = current_articles(articles(spark, root), ["pub_date", "relevancia", "secao", "fulltext"],

@@ -15,6 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from actaflow.operators import baseline
 from actaflow.operators import funnel as FN
 from actaflow.sources.capture_log import scan_capture_log as scan_log
 from actaflow.sources.listing import extract_listing as extract_df
@@ -43,6 +44,12 @@ def weekly_editions(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(~F.col("weekly")).alias("n_daily"), F.count_if("weekly").alias("n_weekly"))
 
 
+def unusual_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a section has far more or fewer articles than usual.  This
+    shows losses that all stages share."""
+    return baseline.unusual_days(_t(spark, root, "edition_rows"))
+
+
 def lost_articles(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
     """Articles that the site lists and a later stage lacks, with a flag for
     each stage that has them.  Pages that do not parse are written to
@@ -192,6 +199,22 @@ FROM (SELECT pub_date, secao, tipo_edicao, false AS weekly FROM edition_rows
 GROUP BY pub_date, secao, tipo_edicao
 """
 
+UNUSUAL_DAYS_SQL = """
+WITH rows AS (SELECT DISTINCT row_id, pub_date, secao FROM edition_rows),
+days AS (SELECT unnest(generate_series(min(pub_date), max(pub_date), INTERVAL 1 DAY))::DATE AS pub_date FROM rows),
+counts AS (
+  SELECT d.pub_date, s.secao, count(r.row_id) AS n
+  FROM days d CROSS JOIN (SELECT DISTINCT secao FROM rows) s LEFT JOIN rows r ON r.pub_date = d.pub_date AND r.secao = s.secao
+  GROUP BY ALL),
+past AS (
+  SELECT c.pub_date, c.secao, c.n, b.n AS old, median(b.n) OVER (PARTITION BY c.pub_date, c.secao) AS usual
+  FROM counts c LEFT JOIN counts b ON b.secao = c.secao AND (c.pub_date - b.pub_date) IN (7, 14, 21, 28, 35, 42, 49, 56))
+SELECT pub_date, secao, n, CASE WHEN count(old) = 8 THEN min(usual) END AS usual,
+       CASE WHEN count(old) = 8 THEN median(abs(old - usual)) END AS spread,
+       CASE WHEN count(old) = 8 THEN abs(n - min(usual)) > 5 * greatest(median(abs(old - usual)), 1) END AS unusual
+FROM past GROUP BY pub_date, secao, n
+"""
+
 SORTED_EDITION_COUNTS_SQL = """
 SELECT pub_date, secao, tipo_edicao, count(*)::BIGINT AS n,
        (row_number() OVER (PARTITION BY pub_date ORDER BY tipo_edicao DESC, secao))::INTEGER AS sort_pos

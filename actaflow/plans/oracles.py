@@ -11,6 +11,7 @@ from actaflow.plans import articles as A
 from actaflow.plans import digest as D
 from actaflow.plans import funnel as FN
 from actaflow.plans import posts as P
+from actaflow.plans import research as RS
 
 ORACLE_SQL: dict[str, str] = {
     "select_relevant": A.RELEVANT_ARTICLES_SQL,
@@ -28,6 +29,9 @@ ORACLE_SQL: dict[str, str] = {
     "unlabelled_agencies": D.UNLABELLED_AGENCIES_SQL,
     "count_editions": FN.EDITION_COUNTS_SQL,
     "weekly_editions": FN.WEEKLY_EDITION_COUNTS_SQL,
+    "unusual_days": FN.UNUSUAL_DAYS_SQL,
+    "cited_acts": RS.CITED_ACTS_SQL,
+    "search_articles": RS.BEST_MATCHES_SQL,
     "sort_editions": FN.SORTED_EDITION_COUNTS_SQL,
     "pivot_buckets": FN.WAREHOUSE_BUCKETS_SQL,
     "count_log": FN.LOG_COUNTS_SQL,
@@ -45,6 +49,7 @@ ORACLE_SQL: dict[str, str] = {
     "thread_headers": P.THREAD_HEADERS_SQL,
     "assign_link": P.FOOTER_LINKS_SQL,
     "scan_articles": AR.VALIDATED_ARTICLES_SQL,
+    "overdue_captures": AR.OVERDUE_CAPTURES_SQL,
     "load_rules": AR.LOADED_RULES_SQL,
     "csv_roundtrip": AR.ROUNDTRIP_ARTICLES_SQL,
     "upsert_articles": AR.CURRENT_ARTICLES_SQL,

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over newly landed files.
 
-Both jobs keep their progress (offsets, and for the counts the set of items
-already seen) in a checkpoint folder on shared storage, so a stopped or
+The jobs keep their progress (offsets, and what they must remember of earlier
+rows) in a checkpoint folder on shared storage, so a stopped or
 crashed run resumes where it left off and a replayed micro-batch changes
 nothing.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from actaflow.operators import digest as D
 from actaflow.operators.classify import Rule
 from actaflow.sources.tables import schema_of, stream_location
+from actaflow.streaming.overdue import alerts
 from actaflow.streaming.upsert import add_piece, newer_captures, read_merged, read_pieces
 
 ITEMS = ("captured_at TIMESTAMP, pub_date DATE, article_id BIGINT, act_pos INT, kind STRING, text STRING, "
@@ -81,3 +82,15 @@ def read_items(spark: SparkSession, items: str, current: str) -> DataFrame:
     stored = read_pieces(spark, items, ITEMS)
     return (stored.join(latest, ["article_id", "captured_at"], "left_semi")
             .dropDuplicates(["article_id", "act_pos"]).select(*D.ITEM_COLUMNS))
+
+
+def overdue_query(spark: SparkSession, pages: str, log: str, out: str, checkpoint: str, hours: int = 24,
+                  max_files: int | None = None, available_now: bool = True):
+    """Start a stream that adds an alert to ``out`` for every article that is
+    listed under ``pages`` and not captured under ``log`` within ``hours``.  See
+    :func:`actaflow.streaming.overdue.read_alerts`."""
+    found = alerts(_reader(spark, "listing_pages", pages, max_files), _reader(spark, "capture_log", log, max_files), hours)
+    writer = (found.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, _batch_id: add_piece(batch, out)))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -6,12 +6,12 @@ import os
 import duckdb
 import pytest
 
-from actaflow.plans import archive, articles, digest, funnel, posts
+from actaflow.plans import archive, articles, digest, funnel, posts, research
 from actaflow.plans.oracles import ORACLE_SQL
 from tests.conftest import rows_of
 
 TABLES = ["articles", "label_rules", "edition_rows", "listing_pages", "capture_log", "object_keys", "digests", "weekly_rows"]
-PLANS = [articles, digest, funnel, posts, archive]
+PLANS = [articles, digest, funnel, posts, archive, research]
 
 
 def job(name):
