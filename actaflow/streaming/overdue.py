@@ -59,7 +59,7 @@ def _watch(hours: int) -> Callable:
         seen = list(before[:3])
         for batch in batches:
             if len(batch):  # a timer that goes off brings no rows
-                seen = [min(x, int(batch[name].min())) for x, name in zip(seen, ("day", "listed", "captured"))]
+                seen = [int(min(times)) for times in zip(seen, *batch["seen"].tolist())]
         if not key[0]:
             return
         deadline, clock, number = seen[1] + hours * HOUR, state.getCurrentWatermarkMs(), before[3]
@@ -79,7 +79,9 @@ def alerts(pages: DataFrame, log: DataFrame, hours: int = 24) -> DataFrame:
     """Stream of alerts from the streams of listing pages and log items.  The
     alerts of a link are numbered, and the last one holds."""
     first = sightings(pages, log).mapInPandas(_earliest, SEEN + ", at long")
-    clocked = first.withColumn("clock", F.timestamp_micros(F.col("at") + CENTURY * 24 * HOUR)).withWatermark("clock", f"{CENTURY} days")
+    # Each column of a group costs time, so there are as few as possible.
+    clocked = first.select("url", F.array("day", "listed", "captured").alias("seen"), F.timestamp_micros(F.col("at") + CENTURY * 24 * HOUR).alias("clock"))
+    clocked = clocked.withWatermark("clock", f"{CENTURY} days")
     return clocked.groupBy("url").applyInPandasWithState(
         _watch(hours), ALERTS, "day long, listed long, captured long, number long, overdue boolean", "update", GroupStateTimeout.EventTimeTimeout)
 
