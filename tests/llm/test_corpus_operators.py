@@ -14,7 +14,7 @@ from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from actaflow.llm import archives as A
-from actaflow.llm import bpe, jobs
+from actaflow.llm import bpe, jobs, secrets
 from actaflow.llm import multiset as M
 from actaflow.llm.binaryfiles import write_binary
 from actaflow.llm.bitslice import linked_groups
@@ -22,7 +22,7 @@ from actaflow.llm.boilerplate import drop_boilerplate
 from actaflow.llm.components import connected_components
 from actaflow.llm.decontaminate import leaks
 from actaflow.llm.quality import fit_quality, quality_score
-from actaflow.llm.secrets import candidates, judge, train_forest
+from actaflow.llm.secrets import candidates, common_words, judge, train_forest
 from actaflow.llm.simhash import near_duplicates
 from actaflow.llm.tokencount import token_counts
 from actaflow.llm.tokenfiles import read_token_files, write_token_files
@@ -257,6 +257,41 @@ def test_secrets_are_told_from_lookalikes(spark, odd, empty):
     assert candidates(odd, F.col("text"), F.col("source"), ["doc_id"]).count() == 0
 
 
+@pytest.mark.parametrize("label, score", [(0, 0.0), (1, 1.0), (None, 0.5)])
+def test_labels_of_one_kind_give_one_score(spark, label, score):
+    docs = spark.createDataFrame([(1, "so password=0123456789abcdefX it", "s", "k", 1)], DOCS)  # made-up credential
+    found = candidates(docs, F.col("text"), F.col("source"), ["doc_id"])
+    for labelled in (found, found.limit(0)):
+        model = train_forest(labelled.withColumn("label", F.lit(label).cast("int")))
+        assert [r.score for r in judge(found, model).collect()] == [score if labelled is found else 0.5]
+
+
+def test_clues_are_those_of_the_whole_surroundings(spark):
+    """Against a plain search of the whole text before and after each value."""
+    rng, value = random.Random(4), lambda: "".join(rng.choices("abcXYZ019+/_", k=rng.choice([3, 16, 20]))) + rng.choice(["", "=", "=="])
+    part = lambda: rng.choice([value(), value(), " ", " ", "=", ":", ",.", "token", "md5", "Key", "(", "é", "." * 200, "9"])
+    texts = ["".join(part() for _ in range(rng.randrange(40))) for _ in range(400)]
+    docs = spark.createDataFrame([(i, t, "s", "k", 1) for i, t in enumerate(texts)], DOCS)
+    got = Counter((r.doc_id, r.at, r.value, r.credential, r.harmless, r.assigned, r.unit)
+                  for r in candidates(docs, F.col("text"), F.col("source"), ["doc_id"]).collect())
+    want = Counter()
+    for i, text in enumerate(texts):
+        words = re.split(r"[ \t\n\x0b\f\r]+", text)
+        for at, word in enumerate(words):
+            for m in re.finditer(r"[A-Za-z0-9+/_-]{16,}={0,2}", word):
+                if re.search("[0-9]", m[0]):
+                    before = " ".join([words[at - 2] if at > 1 else "", words[at - 1] if at else "", word[:m.start()]])
+                    after = words[at + 1] if at + 1 < len(words) else ""
+                    want[i, at, m[0], *(bool(re.search(p, before, re.A)) for p in (secrets.CREDENTIAL, secrets.HARMLESS, secrets.ASSIGNED)), after[:1].isdigit()] += 1
+    assert got == want and len(want) > 300
+
+
+def test_common_words(spark):
+    docs = spark.createDataFrame([("The cat, the hat",), ("the CAT é1x",), ("a dog",), (None,)], "text string")
+    assert common_words(docs, F.col("text")) == ["cat", "the"] and common_words(docs, F.col("text"), 1) == ["cat"]
+    assert common_words(docs.limit(0), F.col("text")) == []
+
+
 def test_every_secret_of_a_word_is_a_candidate(spark):
     # Made-up credentials.
     one, two = "wJalr7XUtnFEMI/K7MDENG", "ghp_16C7e42F292c6912E7"
@@ -265,10 +300,10 @@ def test_every_secret_of_a_word_is_a_candidate(spark):
     docs = spark.createDataFrame([(i, t, "s", "k", 1) for i, t in enumerate(texts)], DOCS)
     rows = candidates(docs, F.col("text"), F.col("source"), ["doc_id"]).collect()
     found = {i: [(r.value, r.before) for r in rows if r.doc_id == i] for i in range(5)}
-    assert found[0] == [(one, " set aws_secret_access_key=")] and found[1] == [(two, "  GITHUB_PERSONAL_ACCESS_TOKEN=")]
-    assert found[2] == [(two, "  https://a.example/a/long/path/to/some/page?token=")]
-    assert found[3] == [(one, '  {"id":"'), (two, "  " + texts[3].split(two)[0])]
-    assert [v for v, _ in found[4]] == [*(f"{one}{i}" for i in range(300)), two] and found[4][-1][1] == "  " + texts[4].split(two)[0][-160:]
+    assert found[0] == [(one, "aws_secret_access_key=")] and found[1] == [(two, "GITHUB_PERSONAL_ACCESS_TOKEN=")]
+    assert found[2] == [(two, "example/a/long/path/to/some/page?token=")]
+    assert found[3] == [(one, '  {"id":"'), (two, texts[3][texts[3].index(one):].split(two)[0])]
+    assert [v for v, _ in found[4]] == [*(f"{one}{i}" for i in range(300)), two] and found[4][-1][1] == f"{one}299,key:"
 
 
 @pytest.mark.parametrize("job", [jobs.site_lines, jobs.simhash_groups, jobs.byte_token_counts, jobs.word_tokens])
