@@ -1,23 +1,31 @@
 """Search of texts for passages of benchmark items.
 
-A window as long as an item slides over each text, and is compared with the
-item by the word shingles they share, each weighted by how often it occurs.
-
-No window that is similar enough is missed.  The wanted similarity sets how
-many shingles a window must share at least.  Only windows with that many
-shingles of items of their size are made.  A window can lack so few of an
-item's shingles that one of its first ones must be the item's, and these few
-are looked up.  All of it is plain DataFrame operations.
+A window as long as an item slides over each text.  Windows and items get
+SimHash fingerprints of their word shingles.  A fingerprint is cut into eight
+blocks; two of them at most 23 bits apart have a block that differs in two bits
+at most.  Looking up every block of a window among the items' blocks and their
+neighbours by one and two bits therefore finds every item within 23 bits.  The
+exact similarity of the shingles, each weighted by how often it occurs, decides.
+
+Only windows that share enough shingles with the items of their size can be
+similar enough, and only these get a fingerprint.  All of it is plain DataFrame
+operations.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actaflow.llm.multiset import once
 from actaflow.sources.tables import materialize
 
+BLOCKS, BITS, FLIPPED = 8, 8, 2
+#: Largest distance that the blocks find for certain.  Windows at similarity 0.8
+#: differ in about 10 bits, and hardly ever in more than 20.
+RADIUS = (FLIPPED + 1) * BLOCKS - 1
 #: Shingles of the items, and hashes of texts that share one, that may be
 #: broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -35,10 +43,44 @@ def shingles(text: Column, words: int) -> Column:
                 lambda hashes: F.when(F.size(hashes) >= words, rolled(hashes)).otherwise(F.array().cast("array<bigint>")))
 
 
-def _counted(hashes: Column) -> Column:
-    """Each distinct hash with how often it occurs."""
-    return F.transform(F.array_distinct(hashes), lambda h: F.struct(
-        h.alias("h"), F.size(F.filter(hashes, lambda x: x == h)).alias("n")))
+def simhash(hashes: Column) -> Column:
+    """64-bit fingerprint: a bit is 1 if it is in over half of the hashes.
+
+    Several bits are counted at a time, in lanes of one long.  Four lanes of 16
+    bits hold the counts of up to 65,535 hashes, and two lanes those of more.
+    """
+    zero = F.lit(0).cast("long")
+
+    def counted(lanes: int) -> Column:
+        width = 64 // lanes
+        ones = sum(1 << width * lane for lane in range(lanes))
+
+        def bits(i: Column) -> Column:
+            total = F.aggregate(hashes, zero, lambda total, h: total + F.call_function("shiftrightunsigned", h, i).bitwiseAND(F.lit(ones)))
+            most = lambda total, lane: F.shiftrightunsigned(total, width * lane).bitwiseAND(F.lit((1 << width) - 1)) * 2 > F.size(hashes)
+            return once(total, lambda total: F.call_function("shiftleft", sum(
+                (F.when(most(total, lane), F.lit(1 << width * lane).cast("long")).otherwise(zero) for lane in range(lanes)), zero), i))
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(width - 1)), zero, lambda out, i: out.bitwiseOR(bits(i)))
+
+    return F.when(F.size(hashes) < 1 << 16, counted(4)).otherwise(counted(2))
+
+
+def _blocks(fp: Column) -> Column:
+    return F.array(*[F.shiftrightunsigned(fp, BITS * i).bitwiseAND(F.lit((1 << BITS) - 1)) for i in range(BLOCKS)])
+
+
+def numbered(hashes: Column) -> Column:
+    """Hashes that differ for the first, second and later copies of an entry, so
+    that the intersection of two such sets counts copies as often as both have
+    them.  For arrays with at least one entry."""
+    def number(ordered: Column) -> Column:
+        first = F.filter(F.sequence(F.lit(0), F.size(ordered) - 1), lambda i: (i == 0) | (F.get(ordered, i) != F.get(ordered, i - 1)))
+        copies = once(first, lambda first: F.flatten(F.transform(first, lambda at, i: F.sequence(
+            F.lit(0), F.coalesce(F.get(first, i + 1), F.size(ordered)) - at - 1))))
+        return F.zip_with(ordered, copies, lambda h, n: F.xxhash64(h, n))
+
+    return once(F.sort_array(hashes), number)
 
 
 def leaks(docs: DataFrame, items: DataFrame, words: int = 5, similarity: float = 0.8, id_col: str = "doc_id",
@@ -56,10 +98,13 @@ def leaks(docs: DataFrame, items: DataFrame, words: int = 5, similarity: float =
     bench = materialize(items.select(F.col(item_col).alias("item"), shingles(F.col(text_col), words).alias("shingles"))
                         .where(F.size("shingles") > 0)
                         .select(F.monotonically_increasing_id().alias("number"), "item", F.size("shingles").alias("size"),
-                                _counted(F.col("shingles")).alias("counted")), "benchmark")
-    keys = bench.select("number", "size", F.explode("counted.h").alias("shingle"))
-    known = keys.select("size", "shingle").distinct()
-    if keys.count() <= BROADCAST_ROWS:
+                                F.array_distinct("shingles").alias("distinct"), numbered(F.col("shingles")).alias("wanted"),
+                                simhash(F.col("shingles")).alias("item_fp")), "benchmark")
+    known = bench.select("size", F.explode("distinct").alias("shingle")).distinct()
+    flips = [0, *(sum(1 << b for b in some) for n in range(1, FLIPPED + 1) for some in combinations(range(BITS), n))]
+    keys = (bench.select("number", "size", "item_fp", F.posexplode(_blocks(F.col("item_fp"))).alias("block", "bits"))
+            .select("number", "size", "item_fp", "block", F.explode(F.transform(F.lit(flips).cast("array<long>"), lambda x: x.bitwiseXOR(F.col("bits")))).alias("bits")))
+    if known.count() <= BROADCAST_ROWS and bench.count() * BLOCKS * len(flips) <= BROADCAST_ROWS:
         keys, known, bench = F.broadcast(keys), F.broadcast(known), F.broadcast(bench)
 
     def least_shared(length: Column) -> Column:
@@ -97,17 +142,15 @@ def leaks(docs: DataFrame, items: DataFrame, words: int = 5, similarity: float =
                .select("id", "size", "starts", shingles(F.col("text"), words).alias("shingles"))
                .select("id", "size", F.explode_outer(F.transform("starts", lambda s: F.struct(
                    s.alias("start"), F.slice("shingles", s + 1, F.col("size")).alias("shingles")))).alias("window"))
-               .select("id", "size", "window.start", "window.shingles")
-               .withColumn("spare", F.size("shingles") - least_shared(F.size("shingles"))))
-    first = F.slice("shingles", F.lit(1), F.col("spare") + 1)
-    # A window meets an item under each first shingle they share; one is enough.
-    near = (windows.select("*", F.explode_outer(F.array_distinct(first)).alias("shingle"))
-            .join(keys, ["size", "shingle"]).join(bench.drop("size"), "number")
-            .where((F.get(F.array_intersect(first, F.col("counted.h")), F.lit(0)) == F.col("shingle"))
-                   & (F.size(F.array_except("shingles", F.col("counted.h"))) <= F.col("spare"))))
-    shared = F.aggregate("counted", F.lit(0), lambda total, x: total + F.least(
-        x["n"], F.size(F.filter("shingles", lambda h: h == x["h"]))))
-    scored = near.select("id", "item", "start", (shared / (F.col("size") + F.size("shingles") - shared)).alias("similarity"))
+               .select("id", "size", "window.start", "window.shingles", simhash(F.col("window.shingles")).alias("fp")))
+    # Fingerprints may meet in several blocks; the first one counts.
+    apart = F.col("fp").bitwiseXOR(F.col("item_fp"))
+    first = F.array_position(F.transform(_blocks(apart), lambda x: F.bit_count(x) <= FLIPPED), True) - 1
+    near = (windows.select("*", F.posexplode(_blocks(F.col("fp"))).alias("block", "bits")).join(keys, ["size", "block", "bits"])
+            .where((F.bit_count(apart) <= RADIUS) & (first == F.col("block"))).join(bench.select("number", "item", "wanted"), "number"))
+    shared = F.size(F.array_intersect(numbered(F.col("shingles")), "wanted"))
+    scored = (near.select("id", "item", "start", "size", F.size("shingles").alias("own"), shared.alias("shared"))
+              .select("id", "item", "start", (F.col("shared") / (F.col("size") + F.col("own") - F.col("shared"))).alias("similarity")))
     return (scored.where(F.col("similarity") >= similarity).groupBy("id", "item")
             .agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best"))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.similarity", (-F.col("best.back")).alias("start")))

@@ -14,7 +14,7 @@ from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from actaflow.llm import archives as A
-from actaflow.llm import bpe, jobs, secrets
+from actaflow.llm import bpe, decontaminate, jobs, secrets
 from actaflow.llm import multiset as M
 from actaflow.llm.binaryfiles import write_binary
 from actaflow.llm.bitslice import linked_groups
@@ -205,6 +205,31 @@ def test_lightly_edited_passages_are_all_found(spark):
     assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(i, i, 0.8) for i, _ in items]
 
 
+def test_long_items_and_shuffled_joins(spark, monkeypatch):
+    """A long item in an edited copy, with nothing broadcast."""
+    monkeypatch.setattr(decontaminate, "BROADCAST_ROWS", 0)
+    item = sentence(77, 5000).split()
+    texts = [" ".join(["before"] * 30 + [w if i % 60 else "edited" for i, w in enumerate(item)] + ["after"] * 30), " ".join(item[:3000]), "a " * 6000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = leaks(docs, spark.createDataFrame([(1, " ".join(item)), (2, "a " * 5000)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.start) for r in sorted(found)] == [(0, 1, 30), (2, 2, 0)]
+
+
+def test_window_fingerprints(spark):
+    rng = random.Random(5)
+    rows = [([rng.getrandbits(64) - (1 << 63) for _ in range(n)],) for n in (1, 2, 9, 300, 70_000)]
+    for r in spark.createDataFrame(rows, "h array<long>").select("h", decontaminate.simhash(F.col("h")).alias("fp")).collect():
+        assert r.fp % (1 << 64) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in r.h) > len(r.h))
+
+
+def test_copies_are_numbered(spark):
+    rng = random.Random(9)
+    rows = [([rng.randrange(8) for _ in range(rng.randrange(1, 30))], [rng.randrange(8) for _ in range(rng.randrange(1, 30))]) for _ in range(200)]
+    both = F.size(F.array_intersect(decontaminate.numbered(F.col("a")), decontaminate.numbered(F.col("b"))))
+    for r in spark.createDataFrame(rows, "a array<long>, b array<long>").select("a", "b", both.alias("n")).collect():
+        assert r.n == (Counter(r.a) & Counter(r.b)).total()
+
+
 def test_rows_without_an_id_are_cleaned_like_others(spark, tmp_path):
     spark.createDataFrame([(1, sentence(5, 30))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     rows = [(None, sentence(5, 30)), (None, sentence(1)), (None, sentence(1)), (None, sentence(2)), (7, sentence(2)), (7, sentence(3)), (8, sentence(5, 30))]
@@ -302,7 +327,7 @@ def test_every_secret_of_a_word_is_a_candidate(spark):
     found = {i: [(r.value, r.before) for r in rows if r.doc_id == i] for i in range(5)}
     assert found[0] == [(one, "aws_secret_access_key=")] and found[1] == [(two, "GITHUB_PERSONAL_ACCESS_TOKEN=")]
     assert found[2] == [(two, "example/a/long/path/to/some/page?token=")]
-    assert found[3] == [(one, '  {"id":"'), (two, texts[3][texts[3].index(one):].split(two)[0])]
+    assert found[3] == [(one, '  {"id":"'), (two, 'nothing_to_see_here":"x","password":"')]
     assert [v for v, _ in found[4]] == [*(f"{one}{i}" for i in range(300)), two] and found[4][-1][1] == f"{one}299,key:"
 
 
