@@ -31,24 +31,30 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return drop_boilerplate(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` as a single column ``row``, and their ``text``.  Columns added
+    beside them can't clash with any of the documents."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id.  Rows
     that repeat its id and text go.  Documents without an id come after all
     others, under a large number made from their text."""
     text = F.xxhash64("text")
     made = F.shiftrightunsigned(text, 2).bitwiseOR(F.lit(1 << 62))
-    rows = docs.select("*", F.coalesce(F.col("doc_id").cast("long"), made).alias("row_id"), text.alias("text_hash"))
+    rows = whole_rows(docs).select("*", F.coalesce(F.col("row.doc_id").cast("long"), made).alias("row_id"), text.alias("text_hash"))
     groups = near_duplicates(rows, words=3, radius=3, id_col="row_id")
     first = groups.where("row_id = component_id").select("row_id").distinct()
-    return rows.join(first, "row_id", "left_semi").dropDuplicates(["row_id", "text_hash"]).select(docs.columns)
+    return rows.join(first, "row_id", "left_semi").dropDuplicates(["row_id", "text_hash"]).select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item.  Rows are told apart
     by a hash of id and text, as ids can be missing or shared."""
-    rows = docs.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    rows = whole_rows(docs).withColumn("row_hash", F.xxhash64("row.doc_id", "text"))
     found = leaks(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), id_col="row_hash")
-    return rows.join(found.select("row_hash").distinct(), "row_hash", "left_anti").select(docs.columns)
+    return rows.join(found.select("row_hash").distinct(), "row_hash", "left_anti").select("row.*")
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
