@@ -1,14 +1,15 @@
 """Fingerprints of texts as multisets of paragraphs.
 
 Every paragraph is hashed to a wide vector of bits, and a text's fingerprint
-is the sum of its paragraphs' vectors, each lane modulo 2^14.  The order of
+is the sum of its paragraphs' vectors, each lane modulo 2^30.  The order of
 paragraphs does not matter, and a paragraph can be added to or taken from a
 fingerprint without the text.  Read as sums of +1 and -1, two fingerprints
 also tell how many paragraphs their texts share.
 
-Four lanes of 14 bits lie in each long, with a spare bit above each lane for
-carries, so adding longs adds all lanes at once and never overflows.  All of
-it is plain SQL expressions.
+Two lanes of 30 bits lie in each long, with a spare bit above each lane for
+carries, so adding longs adds both lanes at once and never overflows.  No text
+that fits in a row has so many paragraphs that a lane starts again at zero.  All
+of it is plain SQL expressions.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LANES = [1 << 15 * i for i in range(4)]
-ONES = sum(_LANES)
-SUMS, SPARE = 0x3FFF * ONES, 0x4000 * ONES
-#: 64-bit hashes of a paragraph; each gives 60 lanes.
+#: Bits of a lane with its spare bit; as many longs hold the lanes of a hash.
+WIDTH = 31
+ONES = 1 << WIDTH | 1
+SPARE = (1 << WIDTH - 1) * ONES
+SUMS = SPARE - ONES
+#: 64-bit hashes of a paragraph; each gives 62 lanes.
 HASHES = 2
 #: A new line ends a paragraph.  Long ones are also cut after each sentence,
 #: so that an edit changes only a small part of the sum.
@@ -43,7 +46,7 @@ def fingerprint(text: Column, border: str = BORDER) -> Column:
 
     def sums(hashes: Column) -> Column:
         return F.array(*[F.aggregate(hashes, F.lit(0).cast("long"), lambda total, x: (
-            total + F.shiftrightunsigned(x, i).bitwiseAND(F.lit(ONES))).bitwiseAND(F.lit(SUMS))) for i in range(15)])
+            total + F.shiftrightunsigned(x, i).bitwiseAND(F.lit(ONES))).bitwiseAND(F.lit(SUMS))) for i in range(WIDTH)])
 
     # The seed comes first, so that each hash reads the paragraph anew.
     def lanes(found: Column) -> Column:
@@ -56,7 +59,7 @@ def fingerprint(text: Column, border: str = BORDER) -> Column:
 def _each(fp: Column, other: Column, lanes: Callable[[Column, Column], Column], count: Callable[[Column, Column], Column]) -> Column:
     """``lanes`` of every two longs with sums, ``count`` of the two numbers of paragraphs."""
     placed = F.transform(fp, lambda x, i: F.struct(x.alias("x"), i.alias("i")))
-    return F.zip_with(placed, other, lambda a, b: F.when(a["i"] < 15 * HASHES, lanes(a["x"], b)).otherwise(count(a["x"], b)))
+    return F.zip_with(placed, other, lambda a, b: F.when(a["i"] < WIDTH * HASHES, lanes(a["x"], b)).otherwise(count(a["x"], b)))
 
 
 def insert(fp: Column, other: Column) -> Column:
@@ -70,22 +73,23 @@ def delete(fp: Column, part: Column) -> Column:
 
 
 def as_text(fp: Column) -> Column:
-    """Fingerprint as hexadecimal digits, 15 for each long."""
-    return F.array_join(F.transform(fp, lambda x: F.lpad(F.lower(F.hex(x)), 15, "0")), "")
+    """Fingerprint as hexadecimal digits, 16 for each long."""
+    return F.array_join(F.transform(fp, lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")), "")
 
 
 def _squares(lanes: Column, count: Column) -> Column:
     """Sum of the squares of the lanes read as sums of +1 and -1.
 
-    A lane is known modulo 2^14, so such a sum is known modulo 2^15.  It is
-    about the root of the number of paragraphs, so the value nearest zero is
-    right for texts of many millions of them.
+    A lane is known modulo 2^30, so such a sum is known modulo 2^31.  It is the
+    value nearest zero, as no text has 2^30 paragraphs.
     """
+    half, whole = 1 << WIDTH - 1, (1 << WIDTH) - 1
+
     def square(x: Column, i: int) -> Column:
-        lane = F.shiftrightunsigned(x, 15 * i).bitwiseAND(F.lit(0x3FFF))
-        return F.pow((2 * lane - count + 0x4000).bitwiseAND(F.lit(0x7FFF)) - 0x4000, F.lit(2))
+        lane = F.shiftrightunsigned(x, WIDTH * i).bitwiseAND(F.lit(half - 1))
+        return F.pow((2 * lane - count + half).bitwiseAND(F.lit(whole)) - half, F.lit(2))
 
-    return F.aggregate(lanes, F.lit(0.0), lambda total, x: total + square(x, 0) + square(x, 1) + square(x, 2) + square(x, 3))
+    return F.aggregate(lanes, F.lit(0.0), lambda total, x: total + square(x, 0) + square(x, 1))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -93,9 +97,9 @@ def likeness(a: Column, b: Column) -> Column:
     fingerprints give exactly 1.
 
     The squared distance of two such sums grows with the number of paragraphs
-    that only one text has.  120 lanes estimate it to about an eighth.
+    that only one text has.  124 lanes estimate it to about an eighth.
     """
-    lanes = 15 * HASHES
+    lanes = WIDTH * HASHES
     count = lambda fp: fp[lanes]
     apart = _squares(F.slice(delete(a, b), 1, lanes), count(a) - count(b))
     size = _squares(F.slice(a, 1, lanes), count(a)) + _squares(F.slice(b, 1, lanes), count(b))

@@ -109,23 +109,30 @@ def test_fingerprints_add_and_subtract(odd, spark):
     r = texts.select(M.delete(fp["x"], fp["part"]) == fp["rest"], M.insert(fp["rest"], fp["part"]) == fp["y"],
                      M.likeness(fp["x"], fp["y"]), M.likeness(fp["x"], fp["rest"]) < 1).first()
     assert tuple(r) == (True, True, 1.0, True)
-    assert odd.select(M.as_text(M.fingerprint(F.col("text"))).alias("f")).where("length(f) = 465").count() == odd.count()
+    assert odd.select(M.as_text(M.fingerprint(F.col("text"))).alias("f")).where("length(f) = 1008").count() == odd.count()
 
 
 def test_each_group_of_lanes_hashes_the_paragraph(spark):
     found = spark.range(1).select(M.fingerprint(F.lit("one paragraph"))).first()[0]
     hashes = [xxh64_intdigest(b"one paragraph", xxh64_intdigest(seed.to_bytes(4, "little"), 42)) for seed in range(M.HASHES)]
-    assert found == [*(h >> i & M.ONES for h in hashes for i in range(15)), 1]
+    assert found == [*(h >> i & M.ONES for h in hashes for i in range(M.WIDTH)), 1]
 
 
 def test_fingerprints_of_very_long_texts(spark):
     text = lambda name: F.array_join(F.transform(F.sequence(F.lit(1), F.lit(20_000)), lambda i: F.concat(F.lit(name), i.cast("string"))), "\n")
     prints = spark.range(1).select(M.fingerprint(text("a")).alias("a"), M.fingerprint(text("b")).alias("b"))
     r = prints.select(M.likeness(F.col("a"), F.col("b")), M.likeness(F.col("a"), F.col("a")),
-                      M.delete(M.insert(F.col("a"), F.col("b")), F.col("b")) == F.col("a"), M.insert(F.col("a"), F.col("b"))[15 * M.HASHES]).first()
+                      M.delete(M.insert(F.col("a"), F.col("b")), F.col("b")) == F.col("a"), M.insert(F.col("a"), F.col("b"))[M.WIDTH * M.HASHES]).first()
     assert r[0] < 0.4 and tuple(r)[1:] == (1.0, True, 40_000)
 
 
+@pytest.mark.parametrize("copies", [16_384, 20_000])
+def test_fingerprints_of_repeated_paragraphs(spark, copies):
+    one, two = (M.fingerprint(F.repeat(F.lit(line + "\n"), F.lit(copies))) for line in ("first line", "other line"))
+    row = spark.range(1).select(one.alias("one"), two.alias("two")).select("one", "two", M.likeness(F.col("one"), F.col("two")).alias("near")).first()
+    assert row.one != row.two and row.near < 0.3
+
+
 def test_quality_is_learnt_and_holds_on_new_texts(spark, odd, empty):
     # Made-up texts: good prose, and shouting.
     rows = [(i, sentence(i, 30) if i % 3 else sentence(i, 30).upper() + "!!!", "s", "k", 1) for i in range(300)]
