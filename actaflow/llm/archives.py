@@ -11,6 +11,7 @@ revisits of it.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import re
 import uuid
@@ -89,9 +90,11 @@ def arc_records(data: bytes) -> Iterator[dict]:
 def iso_date(stamp: str) -> str:
     """ARC's digits YYYYMMDDhhmmss as an ISO timestamp; missing parts count as
     their first value, and other text as the start of 1970."""
-    digits = stamp if re.fullmatch(r"\d{4,14}", stamp) else "1970"
-    full = digits + "00000101000000"[len(digits):]
-    return f"{full[:4]}-{full[4:6]}-{full[6:8]}T{full[8:10]}:{full[10:12]}:{full[12:14]}Z"
+    digits = stamp if re.fullmatch(r"\d{4}(\d\d){0,5}", stamp) else "1970"
+    try:
+        return dt.datetime.strptime(digits + "00000101000000"[len(digits):], "%Y%m%d%H%M%S").isoformat() + "Z"
+    except ValueError:
+        return "1970-01-01T00:00:00Z"
 
 
 def _captures(batches):

@@ -271,6 +271,12 @@ def test_archives_of_both_versions_become_warc(spark):
     assert cut.record_type == "response" and cut.payload == big
 
 
+def test_archive_dates():
+    want = {"1997": "1997-01-01T00:00:00", "19980203040506": "1998-02-03T04:05:06", "1999133225": "1970-01-01T00:00:00",
+            "19991332256199": "1970-01-01T00:00:00", "": "1970-01-01T00:00:00", "x": "1970-01-01T00:00:00", "199": "1970-01-01T00:00:00"}
+    assert {stamp: A.iso_date(stamp) for stamp in want} == {stamp: date + "Z" for stamp, date in want.items()}
+
+
 def test_gzip_members_end_in_zero():
     for data in (b"", b"a", os.urandom(17_000_000)):
         member = A.gzip_member(data)
