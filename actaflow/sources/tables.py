@@ -115,9 +115,11 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     and ends a whole-stage-codegen region, so long regex chains are not
     fused with the aggregates or windows that consume them.  Unlike
     ``checkpoint()``, the plan runs once, not once to count and again to
-    save.
+    save.  The copy is deleted when the application ends.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, job)
     df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)

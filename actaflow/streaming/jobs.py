@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from actaflow.operators import digest as D
 from actaflow.operators.classify import Rule
 from actaflow.sources.tables import schema_of, stream_location
-from actaflow.streaming.overdue import alerts
-from actaflow.streaming.upsert import add_piece, newer_captures, read_merged, read_pieces
+from actaflow.streaming.overdue import alerts, last_alerts
+from actaflow.streaming.upsert import add_piece, join_pieces, newer_captures, read_merged, read_pieces
 
 ITEMS = ("captured_at TIMESTAMP, pub_date DATE, article_id BIGINT, act_pos INT, kind STRING, text STRING, "
          "importance INT, section STRING, url STRING")
+ITEM_KEY = ["article_id", "captured_at", "act_pos"]
+CAPTURES = "article_id BIGINT, captured_at TIMESTAMP"
 
 
 def _reader(spark: SparkSession, table: str, source: str, max_files: int | None) -> DataFrame:
@@ -69,6 +71,8 @@ def digest_items_query(spark: SparkSession, source: str, rules: list[Rule], curr
         fresh = newer_captures(batch, current)
         add_piece(D.digest_items(fresh, rules, keep=["captured_at"]).select("captured_at", *D.ITEM_COLUMNS), items)
         add_piece(fresh.select("article_id", "captured_at"), current)
+        join_pieces(spark, items, lambda rows: rows.dropDuplicates(ITEM_KEY))
+        join_pieces(spark, current)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -78,7 +82,7 @@ def digest_items_query(spark: SparkSession, source: str, rules: list[Rule], curr
 def read_items(spark: SparkSession, items: str, current: str) -> DataFrame:
     """The items of each article's latest capture.  Items that a stopped run
     stored and its successor stored again count once."""
-    latest = read_merged(spark, current, "article_id BIGINT, captured_at TIMESTAMP")
+    latest = read_merged(spark, current, CAPTURES)
     stored = read_pieces(spark, items, ITEMS)
     return (stored.join(latest, ["article_id", "captured_at"], "left_semi")
             .dropDuplicates(["article_id", "act_pos"]).select(*D.ITEM_COLUMNS))
@@ -90,7 +94,11 @@ def overdue_query(spark: SparkSession, pages: str, log: str, out: str, checkpoin
     listed under ``pages`` and not captured under ``log`` within ``hours``.  See
     :func:`actaflow.streaming.overdue.read_alerts`."""
     found = alerts(_reader(spark, "listing_pages", pages, max_files), _reader(spark, "capture_log", log, max_files), hours)
-    writer = (found.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, _batch_id: add_piece(batch, out)))
+
+    def add(batch: DataFrame, _batch_id: int) -> None:
+        add_piece(batch, out)
+        join_pieces(spark, out, last_alerts)
+
+    writer = found.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(add)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

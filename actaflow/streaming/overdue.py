@@ -86,9 +86,14 @@ def alerts(pages: DataFrame, log: DataFrame, hours: int = 24) -> DataFrame:
         _watch(hours), ALERTS, "day long, listed long, captured long, number long, overdue boolean", "update", GroupStateTimeout.EventTimeTimeout)
 
 
+def last_alerts(rows: DataFrame) -> DataFrame:
+    """The last alert of each link."""
+    last = rows.groupBy("url").agg(F.max(F.struct("number", "overdue", "day", "listed", "captured")).alias("last"))
+    return last.select("url", "last.*")
+
+
 def read_alerts(spark: SparkSession, table: str) -> DataFrame:
     """The alerts in force: ``(url, pub_date, listed_at, captured_at)``."""
-    last = read_pieces(spark, table, ALERTS).groupBy("url").agg(
-        F.max(F.struct("number", "overdue", "day", "listed", "captured")).alias("last")).select("url", "last.*").where("overdue")
+    last = last_alerts(read_pieces(spark, table, ALERTS)).where("overdue")
     return last.select("url", F.date_from_unix_date(F.col("day").cast("int")).alias("pub_date"), F.timestamp_micros("listed").alias("listed_at"),
                        F.when(F.col("captured") < NEVER, F.timestamp_micros("captured")).alias("captured_at"))

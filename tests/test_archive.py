@@ -3,6 +3,7 @@ round trips, snapshots.  Rows are made up for the tests."""
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -15,7 +16,7 @@ from actaflow.sources import csvio
 from actaflow.sources.snapshot import snapshot_or_load
 from actaflow.sources.tables import schema_of
 from actaflow.sources.textfiles import read_texts, write_digests
-from actaflow.streaming import jobs
+from actaflow.streaming import jobs, upsert
 from actaflow.streaming.upsert import merge_latest, read_merged
 from tests.conftest import rows_of
 
@@ -87,6 +88,42 @@ def test_merge_stopped_before_or_after_its_end_can_be_repeated(spark):
     assert first.items() <= files_under(stopped).items()
 
 
+def test_pieces_are_joined_and_nothing_changes(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "JOINED", 2)
+    plain, table = fresh() + "/t", fresh() + "/t"
+    for n in range(6):
+        batch = [article(1, n, 4, f"texto {n}"), article(10 + n, 0, None, None)]
+        merge_latest(frame(spark, batch), table)
+        assert len(upsert.live_pieces(spark, table)) <= 3
+    monkeypatch.setattr(upsert, "JOINED", 100)
+    for n in range(6):
+        merge_latest(frame(spark, [article(1, n, 4, f"texto {n}"), article(10 + n, 0, None, None)]), plain)
+    assert len(upsert.live_pieces(spark, plain)) == 6
+    assert merged(spark, table) == merged(spark, plain)
+    # Replaced pieces are not needed any more.
+    whole, before = merged(spark, table), upsert.replaced_pieces(spark, table)
+    for path in before:
+        shutil.rmtree(path.removeprefix("file:"))
+    assert before and merged(spark, table) == whole
+
+
+def test_stopped_joining_leaves_the_old_pieces_in_force(spark, monkeypatch):
+    table = fresh() + "/t"
+    for batch in BATCHES:
+        merge_latest(frame(spark, batch), table)
+    before, pieces = merged(spark, table), upsert.live_pieces(spark, table)
+    monkeypatch.setattr(upsert, "JOINED", 2)
+
+    def stop(rows):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        upsert.join_pieces(spark, table, stop)
+    assert upsert.live_pieces(spark, table) == pieces and merged(spark, table) == before
+    upsert.join_pieces(spark, table)
+    assert len(upsert.live_pieces(spark, table)) == 1 and merged(spark, table) == before
+
+
 def test_merge_stops_at_a_piece_that_cannot_be_read(spark):
     table = fresh() + "/t"
     merge_latest(frame(spark, BATCHES[0]), table)
