@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_binary(rows: DataFrame, path: str) -> None:
+def write_binary(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
     """Write the binary column ``data`` of ``rows``, in order, one file a
-    task.  Each value must end in a zero byte."""
+    task, or more if a file would hold over ``rows_per_file`` rows.  Each value
+    must end in a zero byte."""
     body = F.col("data").substr(F.lit(1), F.length("data") - 1)
-    rows.select(body.cast("string").alias("value")).write.option("lineSep", "\0").text(path)
+    rows.select(body.cast("string").alias("value")).write.options(lineSep="\0", maxRecordsPerFile=rows_per_file).text(path)
 
 
 def read_binary(spark, path: str) -> DataFrame:

@@ -19,11 +19,13 @@ from actaflow.sources.tables import materialize
 #: A block of a shard ends with the document that brings it to so many ids,
 #: which bounds a task's memory.
 BLOCK = 8_000_000
+#: Blocks of a file at most, about half a gigabyte.
+BLOCKS = 32
 #: Stands for a missing id in the files.
 NO_ID = -(1 << 63)
 
 
-def _blocks(batches, path: str, end_id: int):
+def _blocks(batches, path: str, end_id: int, block_ids: int):
     encode, end = library_encoder(path).ids, np.array([end_id], "<u4").tobytes()
     docs, texts, size = [], [], 0
 
@@ -40,23 +42,24 @@ def _blocks(batches, path: str, end_id: int):
             docs.append(doc)
             texts.append(encode(text) + end)
             size += len(texts[-1]) // 4
-            if size >= BLOCK:
+            if size >= block_ids:
                 yield block()
                 size = 0
     if docs:
         yield block()
 
 
-def write_token_files(docs: DataFrame, out: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
+def write_token_files(docs: DataFrame, out: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
+                      block_ids: int = BLOCK) -> None:
     """Write the ids of every text, each followed by ``end_id``, to shard files
-    in the new folder ``out``; part numbers and blocks follow the document id.
+    in the new folder ``out``; file names and blocks follow the document id.
 
     Null texts count as empty.  Rows that share an id are ordered by text.
     Rows without an id come first.
     """
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text"))
-    write_binary(ordered.mapInPandas(partial(_blocks, path=tokenizer, end_id=end_id), "data binary"), out)
+    write_binary(ordered.mapInPandas(partial(_blocks, path=tokenizer, end_id=end_id, block_ids=block_ids), "data binary"), out, BLOCKS)
 
 
 def _documents(batches):
@@ -76,8 +79,8 @@ def read_token_files(spark: SparkSession, out: str) -> DataFrame:
     files of ``out``; ``start`` counts the ids of all documents before it."""
     rows = materialize(read_binary(spark, out).mapInPandas(
         _documents, "id long, path string, start long, n_tokens long, ids_crc32 long"), "token-files")
-    # One row a file.
-    part = F.regexp_extract("path", r"part-(\d+)", 1).cast("long")
-    before = F.sum("size").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1))
+    # One row a file.  A task's files are numbered after a "c".
+    number = lambda pattern: F.regexp_extract("path", pattern, 1).cast("long")
+    before = F.sum("size").over(Window.orderBy(number(r"part-(\d+)"), number(r"-c(\d+)[^/]*$")).rowsBetween(Window.unboundedPreceding, -1))
     files = rows.groupBy("path").agg(F.sum("n_tokens").alias("size")).select("path", F.coalesce(before, F.lit(0)).alias("before"))
     return rows.join(files, "path").select(F.when(F.col("id") != NO_ID, F.col("id")).alias("id"), (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")

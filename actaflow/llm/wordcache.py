@@ -1,8 +1,8 @@
-"""Token ids of texts, looked up word by word in a bounded cache.
+"""Token ids of texts, looked up piece by piece in a bounded cache.
 
 For tokenizers that drop white space, the ids of a text are those of its words
-one after another.  Most words of a text have been seen before, so an encoder
-mostly joins ready byte strings.
+one after another, and of their pre-tokens.  Most have been seen before, so an
+encoder mostly joins ready byte strings.
 """
 
 from __future__ import annotations
@@ -49,10 +49,18 @@ _HIDDEN = sorted(set(range(256)) - set(_VISIBLE))
 _LETTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 
 
+#: Signs outside Latin-1 and common dashes and quotes.  Normal forms leave texts
+#: without them as they are, and lower case is what Python gives.
+_UNUSUAL = re.compile("[^\x00-\xff\u2010-\u2027]")
+#: The letters, numbers and white space among the other signs, in lower case.
+_KINDS = {r"\p{L}": "a-zªµºß-öø-ÿ", r"\p{N}": "0-9²³¹¼½¾", r"\s": "\t-\r \x85\xa0"}
+
+
 class WordCache:
-    """Encodes texts word by word for a tokenizers file that drops white space.
+    """Encodes texts for a tokenizers file that drops white space.
 
-    A word is split into pre-tokens as the file says, for plain words by a
+    Usual texts are split into pre-tokens by the file's own pattern.  Others
+    go word by word: a word is split into pre-tokens as the file says, for plain words by a
     shorter way to the same end; ``encode_piece`` gives the ids of a pre-token.
     """
 
@@ -62,12 +70,27 @@ class WordCache:
         tokenizer = load_tokenizer(path)
         self.normalize, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         # For ASCII words, lower case and the split pattern are all that matters.
-        self.ascii_pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.ascii_pieces = regex.compile(pattern).findall
+        for kind, signs in _KINDS.items():
+            pattern = pattern.replace(kind, signs)
+        self.usual_pieces = re.compile(pattern).findall
         self.special = {t["content"]: _bytes([t["id"]]) for t in spec["added_tokens"]}
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.piece = lru_cache(maxsize=REMEMBERED)(lambda piece: _bytes(encode_piece(piece)))
+        self.encode_piece = encode_piece
+        # Plain dicts of strings and bytes cost the garbage collector no time.
+        self.pieces: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
 
+    def piece(self, piece: str) -> bytes:
+        """Ids of a pre-token."""
+        ids = self.pieces.get(piece)
+        if ids is None:
+            if len(self.pieces) >= REMEMBERED:
+                self.pieces.clear()
+            ids = self.pieces[piece] = _bytes(self.encode_piece(piece))
+        return ids
+
     def word(self, word: str) -> bytes:
         """Ids of a run of text without white space."""
         if plain := _PLAIN.fullmatch(word):
@@ -81,19 +104,27 @@ class WordCache:
                         b"".join(self.piece(piece) for piece, _ in self.split(self.normalize(part)))
                         for part in self.at_special.split(word) if part)
 
+    def usual(self, piece: str) -> bytes:
+        """Ids of a pre-token of a usual text."""
+        plain = piece.isascii() and piece.isprintable()
+        return _bytes(self.encode_piece(piece if plain else piece.encode().decode("latin-1").translate(_LETTERS)))
+
     def ids(self, text: str | None) -> bytes:
         """Ids of the whole text as little-endian unsigned 32-bit integers;
         null counts as empty."""
         if not text:
             return b""
-        words = [w for w in _SPACE.split(text) if w] if _CONTROL.search(text) else text.split()
+        if not _UNUSUAL.search(text) and not any(special in text for special in self.special):
+            words, encode = self.usual_pieces(text.lower()), self.usual
+        else:
+            words, encode = [w for w in _SPACE.split(text) if w] if _CONTROL.search(text) else text.split(), self.word
         found = list(map(self.known.get, words))
         if None in found:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
             for i, ids in enumerate(found):
                 if ids is None:
-                    found[i] = self.known[words[i]] = self.known.get(words[i]) or self.word(words[i])
+                    found[i] = self.known[words[i]] = self.known.get(words[i]) or encode(words[i])
         return b"".join(found)
 
 

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -14,9 +15,9 @@ from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from actaflow.llm import archives as A
-from actaflow.llm import bpe, decontaminate, jobs, secrets
+from actaflow.llm import bpe, decontaminate, jobs, secrets, tokenfiles
 from actaflow.llm import multiset as M
-from actaflow.llm.binaryfiles import write_binary
+from actaflow.llm.binaryfiles import read_binary, write_binary
 from actaflow.llm.bitslice import linked_groups
 from actaflow.llm.boilerplate import drop_boilerplate
 from actaflow.llm.components import connected_components
@@ -27,7 +28,7 @@ from actaflow.llm.simhash import near_duplicates
 from actaflow.llm.tokencount import token_counts
 from actaflow.llm.tokenfiles import read_token_files, write_token_files
 from actaflow.llm.wavelet import Shard, Wavelet, load_shards
-from actaflow.llm.wordcache import load_tokenizer, tokenizer_path
+from actaflow.llm.wordcache import library_encoder, load_tokenizer, tokenizer_path
 from actaflow.sources.tables import fresh_dir
 
 DOCS = "doc_id long, text string, source string, key string, n int"
@@ -157,22 +158,40 @@ def test_tokens_match_the_library(odd, empty):
     assert empty.select(token_counts(empty, byte)).count() == 0
 
 
-def test_token_files_read_back(spark, odd, empty):
+@pytest.mark.parametrize("block_ids", [30, 8_000_000])
+def test_token_files_read_back(spark, odd, empty, monkeypatch, block_ids):
+    monkeypatch.setattr(tokenfiles, "BLOCKS", 2)
     path = tokenizer_path("word_bpe_49k.json")
     out = fresh_dir(spark, "test-shards")
-    write_token_files(odd, out, path, end_id=2)
+    write_token_files(odd, out, path, end_id=2, block_ids=block_ids)
     found = read_token_files(spark, out).orderBy("start").collect()
-    sizes = Counter((r.doc_id, len(load_tokenizer(path).encode(r.text or "", add_special_tokens=False).ids) + 1) for r in odd.collect())
-    assert Counter((r.id, r.n_tokens) for r in found) == sizes
+
+    def expected(row):
+        ids = [*load_tokenizer(path).encode(row.text or "", add_special_tokens=False).ids, 2]
+        return row.doc_id, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())
+
+    assert Counter((r.id, r.n_tokens, r.ids_crc32) for r in found) == Counter(map(expected, odd.collect()))
     assert [r.id for r in found] == sorted((r.id for r in found), key=lambda i: -1 if i is None else i)
     assert [r.start for r in found] == [sum(r.n_tokens for r in found[:i]) for i in range(len(found))]
+    if block_ids == 30:
+        assert read_binary(spark, out).where("path like '%-c001%'").count() > 0
+
+
+def test_usual_and_unusual_signs_are_encoded_like_the_library():
+    """Random texts, made up for the test."""
+    path = tokenizer_path("word_bpe_49k.json")
+    signs = [*map(chr, range(0x250)), *map(chr, range(0x2000, 0x2030)), "\u0301", "Σ", "'s", "'LL", "<|endoftext|>", *"aB é" * 20]
+    rng = np.random.default_rng(0)
+    for size in rng.integers(1, 12, 5000):
+        text = "".join(rng.choice(signs, size))
+        assert np.frombuffer(library_encoder(path).ids(text), "<u4").tolist() == load_tokenizer(path).encode(text, add_special_tokens=False).ids
 
 
 def test_wavelet_answers_queries():
-    ids = np.random.default_rng(0).integers(0, 40, 500)
-    shard = Shard(np.array([7]), np.array([500]), Wavelet.of(ids))
+    ids = np.random.default_rng(0).integers(0, 40, 1500)
+    shard = Shard(np.array([7]), np.array([1500]), Wavelet.of(ids))
     tokens = next(load_shards(shard.dump())).tokens
-    assert (tokens.ids() == ids).all() and [tokens.access(i) for i in range(500)] == ids.tolist()
+    assert (tokens.ids() == ids).all() and [tokens.access(i) for i in range(1500)] == ids.tolist()
     for token in range(70):
         places = np.flatnonzero(ids == token).tolist()
         assert tokens.count(token, 300) == sum(p < 300 for p in places)
