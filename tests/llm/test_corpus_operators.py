@@ -25,7 +25,7 @@ from actaflow.llm.decontaminate import leaks
 from actaflow.llm.quality import fit_quality, quality_score
 from actaflow.llm.secrets import candidates, common_words, judge, train_forest
 from actaflow.llm.simhash import near_duplicates
-from actaflow.llm.tokencount import token_counts
+from actaflow.llm.tokencount import frequent_lengths, token_counts
 from actaflow.llm.tokenfiles import read_token_files, write_token_files
 from actaflow.llm.wavelet import Shard, Wavelet, load_shards
 from actaflow.llm.wordcache import library_encoder, load_tokenizer, tokenizer_path
@@ -158,6 +158,13 @@ def test_tokens_match_the_library(odd, empty):
     assert empty.select(token_counts(empty, byte)).count() == 0
 
 
+def test_frequent_pieces_come_from_all_texts(spark):
+    """The most frequent piece is one that only the last texts hold."""
+    path = tokenizer_path("byte_bpe_50k.json")
+    texts = spark.range(0, 3000, 1, 2).select(F.when(F.col("id") < 2500, "early").otherwise(F.repeat(F.lit(" late"), 9)).alias("text"))
+    assert frequent_lengths(texts, path, limit=1) == {" late": len(load_tokenizer(path).encode(" late", add_special_tokens=False).ids)}
+
+
 @pytest.mark.parametrize("block_ids", [30, 8_000_000])
 def test_token_files_read_back(spark, odd, empty, monkeypatch, block_ids):
     monkeypatch.setattr(tokenfiles, "BLOCKS", 2)
