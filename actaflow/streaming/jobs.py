@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from actaflow.operators import digest as D
 from actaflow.operators.classify import Rule
 from actaflow.sources.tables import schema_of, stream_location
-from actaflow.streaming.overdue import alerts, last_alerts
+from actaflow.streaming.overdue import GROUPS, alerts, last_alerts
 from actaflow.streaming.upsert import add_piece, join_pieces, newer_captures, read_merged, read_pieces
 
 ITEMS = ("captured_at TIMESTAMP, pub_date DATE, article_id BIGINT, act_pos INT, kind STRING, text STRING, "
@@ -89,11 +89,11 @@ def read_items(spark: SparkSession, items: str, current: str) -> DataFrame:
 
 
 def overdue_query(spark: SparkSession, pages: str, log: str, out: str, checkpoint: str, hours: int = 24,
-                  max_files: int | None = None, available_now: bool = True):
+                  max_files: int | None = None, available_now: bool = True, groups: int = GROUPS):
     """Start a stream that adds an alert to ``out`` for every article that is
     listed under ``pages`` and not captured under ``log`` within ``hours``.  See
     :func:`actaflow.streaming.overdue.read_alerts`."""
-    found = alerts(_reader(spark, "listing_pages", pages, max_files), _reader(spark, "capture_log", log, max_files), hours)
+    found = alerts(_reader(spark, "listing_pages", pages, max_files), _reader(spark, "capture_log", log, max_files), hours, groups)
 
     def add(batch: DataFrame, _batch_id: int) -> None:
         add_piece(batch, out)

@@ -1,8 +1,9 @@
 """Alerts for listed articles that are not captured in time.
 
 Listing pages and log items arrive as streams, in any order.  For each link,
-the state keeps when it was first listed and first captured, and a timer waits
-for its deadline.  The latest time in either stream is the clock.  Once it
+the state keeps when it was first listed and first captured.  Links are dealt
+into groups, as Spark spends milliseconds on each state that it hands over, and
+a timer waits for the next deadline of a group.  The latest time in either stream is the clock.  Once it
 passes the deadline of an article without a capture, an alert is given.  A
 capture that comes in later completes the alert, or withdraws it if it was made
 in time after all.
@@ -14,6 +15,8 @@ stays as far behind them.
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -28,6 +31,9 @@ CENTURY = 36_525
 HOUR = 3_600_000_000
 #: Stands for what is not known yet, and is later than any time.
 NEVER = 1 << 60
+#: Groups of links.  With more, a small batch rewrites less state, and a large
+#: one takes longer.
+GROUPS = 4096
 #: Days and microseconds since 1970.
 SEEN = "url string, day long, listed long, captured long"
 ALERTS = SEEN + ", number long, overdue boolean"
@@ -53,37 +59,57 @@ def _earliest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield first.assign(at=batch["at"].max())
 
 
+def _pack(links: dict[str, list]) -> bytes:
+    return zlib.compress(json.dumps(links).encode(), 1)
+
+
+def _unpack(data: bytes) -> dict[str, list]:
+    return json.loads(zlib.decompress(data))
+
+
 def _watch(hours: int) -> Callable:
-    def watch(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = state.get if state.exists else (NEVER, NEVER, NEVER, 0, False)
-        seen = list(before[:3])
+    def watch(_key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        links, changed = _unpack(state.get[0]) if state.exists else {}, set()
         for batch in batches:
-            if len(batch):  # a timer that goes off brings no rows
-                seen = [int(min(times)) for times in zip(seen, *batch["seen"].tolist())]
-        if not key[0]:
-            return
-        deadline, clock, number = seen[1] + hours * HOUR, state.getCurrentWatermarkMs(), before[3]
-        missed = seen[1] < NEVER and seen[2] > deadline
-        overdue = missed and deadline // 1000 < clock
-        if overdue != before[4] or overdue and seen != list(before[:3]):
-            number += 1
-            yield pd.DataFrame([[*key, *seen, number, overdue]], columns=["url", "day", "listed", "captured", "number", "overdue"])
-        state.update((*seen, number, overdue))
-        if missed and not overdue:
-            state.setTimeoutTimestamp(max(deadline // 1000, clock + 1))
+            if not len(batch):  # a timer that goes off brings no rows
+                continue
+            for url, *times in zip(*(batch[column].tolist() for column in ("url", "day", "listed", "captured"))):
+                if not url:
+                    continue
+                link = links.setdefault(url, [NEVER, NEVER, NEVER, 0, False])
+                if (first := [*map(min, link, times)]) != link[:3]:
+                    link[:3] = first
+                    changed.add(url)
+        clock, due, found = state.getCurrentWatermarkMs(), NEVER, []
+        for url, link in links.items():
+            _, listed, captured, number, before = link
+            deadline = listed + hours * HOUR
+            missed = listed < NEVER and captured > deadline
+            overdue = missed and deadline // 1000 < clock
+            if overdue != before or overdue and url in changed:
+                link[3:] = number + 1, overdue
+                found.append([url, *link])
+            if missed and not overdue:
+                due = min(due, deadline // 1000)
+        if found:
+            yield pd.DataFrame(found, columns=["url", "day", "listed", "captured", "number", "overdue"])
+        if changed or found:
+            state.update((_pack(links),))
+        if due < NEVER:
+            state.setTimeoutTimestamp(max(due, clock + 1))
 
     return watch
 
 
-def alerts(pages: DataFrame, log: DataFrame, hours: int = 24) -> DataFrame:
+def alerts(pages: DataFrame, log: DataFrame, hours: int = 24, groups: int = GROUPS) -> DataFrame:
     """Stream of alerts from the streams of listing pages and log items.  The
-    alerts of a link are numbered, and the last one holds."""
+    alerts of a link are numbered, and the last one holds.  ``groups`` must
+    stay the same for as long as a checkpoint is used."""
     first = sightings(pages, log).mapInPandas(_earliest, SEEN + ", at long")
-    # Each column of a group costs time, so there are as few as possible.
-    clocked = first.select("url", F.array("day", "listed", "captured").alias("seen"), F.timestamp_micros(F.col("at") + CENTURY * 24 * HOUR).alias("clock"))
+    clocked = first.select(F.pmod(F.xxhash64("url"), F.lit(groups)).alias("group"), "url", "day", "listed", "captured",
+                           F.timestamp_micros(F.col("at") + CENTURY * 24 * HOUR).alias("clock"))
     clocked = clocked.withWatermark("clock", f"{CENTURY} days")
-    return clocked.groupBy("url").applyInPandasWithState(
-        _watch(hours), ALERTS, "day long, listed long, captured long, number long, overdue boolean", "update", GroupStateTimeout.EventTimeTimeout)
+    return clocked.groupBy("group").applyInPandasWithState(_watch(hours), ALERTS, "links binary", "update", GroupStateTimeout.EventTimeTimeout)
 
 
 def last_alerts(rows: DataFrame) -> DataFrame:

@@ -37,3 +37,17 @@ def test_alerts_follow_the_input_and_restarts(spark):
     assert arrive("d", [(["v"], -1), (["x"], 20)]) == {"u": (at(0), at(30)), "v": (at(-1), at(24))}
     assert arrive("e", log=[("y", "capture", 44)]).keys() == {"u", "v"}
     assert arrive("f", log=[("y", "capture", 45)]).keys() == {"u", "v", "x"}
+
+
+def test_links_share_states(spark):
+    """State is kept for groups of links, so that its number doesn't grow with them."""
+    base = tempfile.mkdtemp(prefix="actaflow-overdue-")
+    urls = [f"made-up-{i}" for i in range(300)]
+    html = '<script id="params">' + json.dumps({"jsonArray": [{"url": u} for u in urls]}) + "</script>"
+    spark.createDataFrame([(1, DAY, "1", 0, at(0), html)], schema_of("listing_pages")).write.parquet(base + "/pages/a")
+    log = [(u, "capture", u, None, at(1), None) for u in urls[::2]] + [("last", "capture", "other", None, at(30), None)]
+    spark.createDataFrame(log, schema_of("capture_log")).write.parquet(base + "/log/a")
+    query = overdue_query(spark, base + "/pages/*", base + "/log/*", base + "/out", base + "/ck", groups=4)
+    query.awaitTermination()
+    assert {r.url for r in read_alerts(spark, base + "/out").collect()} == set(urls[1::2])
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
