@@ -2,6 +2,7 @@
 tests and only imitate the style of gazette acts."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,3 +136,17 @@ def test_topic_hashtag_and_trailer(spark):
     assert one(spark, strip_trailer, "T\n\nA\n\n👑🎩") == "T\n\nA"
     assert one(spark, strip_trailer, "T\n\nA\n\n👑🎩\n") == "T\n\nA\n"
     assert one(spark, strip_trailer, "T\n\nA\nB") == "T\n\nA\nB"
+
+
+@pytest.mark.parametrize("pattern,expected", [
+    (r",?\s*(?:c[oó]digo\s*)?das [1-6],?", "das [1-6],?"), (r"(?:a\)?b)?c", r"(?:a\)?b)?c"), (r"[.-]*?x+", "x+"), ("a|b?c", "a|b?c"), (r"\s*+a", r"\s*+a"), ("ab?c", "ab?c"),
+])
+def test_only_the_required_part_is_searched_first(pattern, expected):
+    assert T.required_part(pattern) == expected
+
+
+def test_rank_codes_after_long_gaps(spark):
+    """A long gap without a code takes no time that grows with the cube of its length."""
+    text, start = "Chefe" + " " * 4000 + "da Seção", time.monotonic()
+    assert one(spark, T.standardize_ranks, text) == text
+    assert time.monotonic() - start < 30
