@@ -150,3 +150,10 @@ def test_rank_codes_after_long_gaps(spark):
     text, start = "Chefe" + " " * 4000 + "da Seção", time.monotonic()
     assert one(spark, T.standardize_ranks, text) == text
     assert time.monotonic() - start < 30
+
+
+def test_case_numbers_after_long_rows_of_dots(spark):
+    """A long row of dots without a case number takes no time that grows with its square."""
+    text, start = "Anexo " + "." * 400_000 + " 12", time.monotonic()
+    assert one(spark, T.redact_case_number, text) == text
+    assert time.monotonic() - start < 30
