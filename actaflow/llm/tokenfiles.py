@@ -8,6 +8,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,26 +27,27 @@ NO_ID = -(1 << 63)
 
 
 def _blocks(batches, path: str, end_id: int, block_ids: int):
-    encode, end = library_encoder(path).ids, np.array([end_id], "<u4").tobytes()
-    docs, texts, size = [], [], 0
+    encoder, parts, size = library_encoder(path), [], 0
 
-    def block() -> pd.DataFrame:
-        lengths = np.array([len(t) // 4 for t in texts])
-        ids = np.frombuffer(b"".join(texts), "<u4")
-        data = Shard(np.array(docs), lengths, Wavelet.of(ids)).dump()
-        docs.clear()
-        texts.clear()
-        return pd.DataFrame({"data": [data]})
+    def block() -> pa.RecordBatch:
+        docs, lengths, ids = map(np.concatenate, zip(*parts))
+        parts.clear()
+        return pa.RecordBatch.from_pydict({"data": pa.array([Shard(docs, lengths, Wavelet.of(ids)).dump()], pa.binary())})
 
     for batch in batches:
-        for doc, text in zip(batch["id"], batch["text"]):
-            docs.append(doc)
-            texts.append(encode(text) + end)
-            size += len(texts[-1]) // 4
+        docs = batch["id"].to_numpy()
+        ids, lengths = encoder.many(batch["text"])
+        ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
+        while len(docs):
+            # The documents up to the one that fills the block.
+            n = int(np.searchsorted(np.cumsum(lengths), block_ids - size)) + 1
+            cut = int(lengths[:n].sum())
+            parts.append((docs[:n], lengths[:n], ids[:cut]))
+            docs, lengths, ids, size = docs[n:], lengths[n:], ids[cut:], size + cut
             if size >= block_ids:
                 yield block()
                 size = 0
-    if docs:
+    if parts:
         yield block()
 
 
@@ -59,7 +61,7 @@ def write_token_files(docs: DataFrame, out: str, tokenizer: str, end_id: int, id
     """
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text"))
-    write_binary(ordered.mapInPandas(partial(_blocks, path=tokenizer, end_id=end_id, block_ids=block_ids), "data binary"), out, BLOCKS)
+    write_binary(ordered.mapInArrow(partial(_blocks, path=tokenizer, end_id=end_id, block_ids=block_ids), "data binary"), out, BLOCKS)
 
 
 def _documents(batches):

@@ -24,6 +24,8 @@ MAGIC = b"WAVELET2"
 
 #: Bytes of a plane between two rank counts, and in a compressed piece.
 STEP, PIECE = 64, 1 << 16
+#: Ids that are parted by a bit at a time.
+RUN = 1 << 18
 
 
 class Plane:
@@ -87,7 +89,8 @@ class Wavelet:
             ones = (rest >> bit & 1).astype(bool)
             planes.append(Plane.of(ones))
             if bit:
-                rest = np.concatenate([rest[~ones], rest[ones]])
+                # Faster than indexing by the whole mask, as the positions stay in the processor's cache.
+                rest = np.concatenate([np.compress(side[i:i + RUN], rest[i:i + RUN]) for side in (~ones, ones) for i in range(0, len(rest), RUN)])
         return cls(len(ids), planes)
 
     def ids(self) -> np.ndarray:

@@ -14,6 +14,9 @@ import struct
 from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: Words, and pre-tokens, that a Python worker remembers; about 150 MB.
@@ -56,6 +59,24 @@ _UNUSUAL = re.compile("[^\x00-\xff\u2010-\u2027]")
 _KINDS = {r"\p{L}": "a-zªµºß-öø-ÿ", r"\p{N}": "0-9²³¹¼½¾", r"\s": "\t-\r \x85\xa0"}
 
 
+class Recent(dict):
+    """Results of ``make`` for the keys looked up lately: at least the last
+    ``size`` different ones, at most twice as many."""
+
+    def __init__(self, make: Callable[[str], bytes], size: int):
+        self.make, self.size, self.older = make, size, {}
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= self.size:
+            self.older = self.copy()
+            self.clear()
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
+        return value
+
+
 class WordCache:
     """Encodes texts for a tokenizers file that drops white space.
 
@@ -81,6 +102,11 @@ class WordCache:
         # Plain dicts of strings and bytes cost the garbage collector no time.
         self.pieces: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
+        self.recent = Recent(self.usual, REMEMBERED)
+        #: The different words of the last batch and their ids.
+        self.last = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        # One class of signs is quicker to search for than special tokens.
+        self.maybe_unusual = re.compile(f"{_UNUSUAL.pattern}|[{re.escape(''.join(t[0] for t in self.special))}]")
 
     def piece(self, piece: str) -> bytes:
         """Ids of a pre-token."""
@@ -127,6 +153,29 @@ class WordCache:
                     found[i] = self.known[words[i]] = self.known.get(words[i]) or encode(words[i])
         return b"".join(found)
 
+    def many(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and how many each text has.
+
+        No pre-token or special token holds ASCII white space, so texts are cut
+        there, and each different word is encoded once, or not at all if the last
+        batch had it.
+        """
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_string())
+        seen = pc.index_in(distinct, self.last[0])
+        unusual, pieces, known = self.maybe_unusual.search, self.usual_pieces, self.recent.__getitem__
+        new = [self.ids(word) if unusual(word) else b"".join(map(known, pieces(word.lower())))
+               for word in distinct.filter(seen.is_null()).to_numpy(zero_copy_only=False)]
+        found = pc.replace_with_mask(self.last[1].take(seen), seen.is_null(), pa.array(new, pa.large_binary()))
+        self.last = distinct, found
+        # Taking a binary array's values puts their bytes side by side.
+        _, offsets, data = found.take(coded.indices).buffers()
+        ends = np.frombuffer(offsets, np.int64, len(coded) + 1) // 4
+        last = np.cumsum(pc.list_value_length(words).fill_null(0).to_numpy(zero_copy_only=False))
+        ids = np.frombuffer(data, "<u4", ends[-1]) if ends[-1] else np.empty(0, "<u4")
+        return ids, np.diff(ends[last], prepend=0)
+
 
 def _bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)

@@ -2,6 +2,7 @@
 labels, on small rows made up here, odd rows included."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -9,13 +10,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from actaflow.llm import archives as A
-from actaflow.llm import bpe, decontaminate, jobs, secrets, tokenfiles
+from actaflow.llm import bpe, decontaminate, jobs, secrets, tokenfiles, wordcache
 from actaflow.llm import multiset as M
 from actaflow.llm.binaryfiles import read_binary, write_binary
 from actaflow.llm.bitslice import linked_groups
@@ -194,6 +196,29 @@ def test_usual_and_unusual_signs_are_encoded_like_the_library():
         assert np.frombuffer(library_encoder(path).ids(text), "<u4").tolist() == load_tokenizer(path).encode(text, add_special_tokens=False).ids
 
 
+def test_many_texts_are_encoded_like_the_library():
+    """Random texts, made up for the test."""
+    path = tokenizer_path("word_bpe_49k.json")
+    signs = [*map(chr, range(0x250)), *map(chr, range(0x2000, 0x2030)), "\u0301", "Σ", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", *"aB é" * 50]
+    rng = np.random.default_rng(1)
+    texts = [None, "", " \n", *("".join(rng.choice(signs, size)) for size in rng.integers(1, 40, 3000)), None]
+    expected = [load_tokenizer(path).encode(t or "", add_special_tokens=False).ids for t in texts]
+    for kind in (pa.string(), pa.large_string()):
+        ids, lengths = library_encoder(path).many(pa.array(texts, kind))
+        assert lengths.tolist() == list(map(len, expected)) and ids.tolist() == sum(expected, [])
+
+
+def test_words_in_use_are_not_encoded_again(monkeypatch):
+    """Ever new words fill the memory many times over."""
+    monkeypatch.setattr(wordcache, "REMEMBERED", 50)
+    encoded = Counter()
+    cache = wordcache.WordCache(tokenizer_path("word_bpe_49k.json"), lambda piece: encoded.update([piece]) or [len(piece)])
+    new = iter(itertools.product("abcdefgh", repeat=4))
+    for _ in range(60):
+        cache.many(pa.array(["often The the " + " ".join(map("".join, itertools.islice(new, 20)))]))
+    assert encoded["often"] == encoded["the"] == 1 and len(encoded) == 1202
+
+
 def test_wavelet_answers_queries():
     ids = np.random.default_rng(0).integers(0, 40, 1500)
     shard = Shard(np.array([7]), np.array([1500]), Wavelet.of(ids))
