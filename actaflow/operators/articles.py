attach_parent: shuffle the texts of current articles once

Symptom: attach_parent wrote 148 MB of shuffle data for 47 MB of article files.
Evidence: The plan joined articles to their latest capture times on null-safe keys, which Spark turns into other expressions. To drop copies afterwards, it shuffled every text a second time.
Fix: The join and the removal of copies use one struct column as key, so the second shuffle is gone. All jobs on current articles gain.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1097 -> 849 s, shuffle 1.51 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 76 -> 59 s, peak JVM execution memory of a task 394 -> 147 MB; at 6 GB of input CPU 6405 -> 4593 s, shuffle 9.15 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 106 -> 96 s, peak JVM execution memory of a task 327 -> 226 MB; with hot keys, at 1 GB of input CPU 1091 -> 831 s, shuffle 1.51 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 76 -> 57 s, peak JVM execution memory of a task 394 -> 147 MB.

@@ -38,12 +38,16 @@ def current_articles(articles: DataFrame, columns: Sequence[str] | None = None,
     Only rows that pass ``keep`` are then read in full and joined to it, so the
     filter reaches the scan and other texts are never shuffled.  An article
     whose latest capture fails ``keep`` gives no row.
+
+    The capture key is one struct column: structs are equal where their nulls
+    are, and copies are dropped where the join has put them, so that texts are
+    shuffled a single time.
     """
-    newest = articles.groupBy("article_id").agg(F.max("captured_at").alias("captured_at"))
-    cols = list(dict.fromkeys(CAPTURE_KEY + list(columns or articles.columns)))
-    rows = (articles if keep is None else articles.where(keep)).select(*cols)
-    same = [rows[c].eqNullSafe(newest[c]) for c in CAPTURE_KEY]
-    return rows.join(newest, same, "left_semi").dropDuplicates(CAPTURE_KEY)
+    capture = F.struct(*CAPTURE_KEY).alias("_capture")
+    newest = articles.groupBy("article_id").agg(F.max("captured_at").alias("captured_at")).select(capture)
+    others = [c for c in dict.fromkeys(columns or articles.columns) if c not in CAPTURE_KEY]
+    rows = (articles if keep is None else articles.where(keep)).select(capture, *others)
+    return rows.join(newest, "_capture", "left_semi").dropDuplicates(["_capture"]).select("_capture.*", *others)
 
 
 def relevant(col: Column | None = None, threshold: int = 3) -> Column:

@@ -92,6 +92,28 @@ def test_an_article_that_is_no_longer_relevant_is_gone(spark):
     assert [(r.article_id, r.relevancia) for r in out.collect()] == [(2, 4)]
 
 
+def test_current_articles_without_a_time_or_an_id(spark):
+    """A capture without a time is current only where no other has one; copies count once."""
+    day = lambda n: dt.datetime(2021, 1, n)
+    rows = spark.createDataFrame([(1, None, "a"), (1, day(1), "b"), (2, None, "c"), (2, None, "c"), (None, day(1), "d"), (None, day(2), "e"),
+                                  (3, day(1), None), (3, day(1), None)], "article_id long, captured_at timestamp, fulltext string")
+    out = current_articles(rows)
+    assert out.columns == rows.columns
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([(1, day(1), "b"), (2, None, "c"), (None, day(2), "e"), (3, day(1), None)], key=str)
+
+
+def test_current_articles_shuffle_their_texts_once(spark):
+    """Two of the shuffles are for ids and times only."""
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.createDataFrame([(1, dt.datetime(2021, 1, 1), "a")], "article_id long, captured_at timestamp, fulltext string")
+        plan = current_articles(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_a_day_whose_posts_have_gone_is_emptied(spark):
     # Made-up digests; the second time, one has a title that is not known.
     body = "Alterações em cargos altos\n\n*Saúde*\n\nAto um\nhttp://a.example"
