attach_parent: leave out texts without an act before comparing captures

Symptom: attach_parent still wrote 84 MB of shuffle data for 47 MB of article files.
Evidence: All texts were shuffled to find each article's latest capture, and those without an act verb gave no rows afterwards. In the measured tables, 149,555 of 420,043 captures have one.
Fix: The search for an act verb filters texts in the scan. An article whose latest capture has no act still gives no row.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1097 -> 849 s, shuffle 1.51 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 76 -> 59 s, peak JVM execution memory of a task 394 -> 147 MB; at 6 GB of input CPU 6405 -> 4593 s, shuffle 9.15 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 106 -> 96 s, peak JVM execution memory of a task 327 -> 226 MB; with hot keys, at 1 GB of input CPU 1091 -> 831 s, shuffle 1.51 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 76 -> 57 s, peak JVM execution memory of a task 394 -> 147 MB.

@@ -41,9 +41,10 @@ def reclassify(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_parent(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned acts of the current captures with their article's label, url
-    and the act's score."""
+    and the act's score.  Texts without an act verb are left out before the
+    captures are compared, as they give no rows."""
     rules = rules_list(spark, root)
-    cur = current_articles(articles(spark, root), ["pub_date", "orgao", "fulltext", "url"])
+    cur = current_articles(articles(spark, root), ["pub_date", "orgao", "fulltext", "url"], T.has_act(F.col("fulltext")))
     cur = cur.withColumn("label", first_match_label(F.col("orgao"), rules))
     cleaned = A.clean_acts(cur.select("article_id", "pub_date", "label", "url", "fulltext"))
     return cleaned.select("article_id", "act_pos", "pub_date", "text", "label", "url",

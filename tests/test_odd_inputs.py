@@ -142,3 +142,16 @@ def test_a_day_whose_items_have_gone_loses_its_bulletin(spark):
         stored = {(r.pub_date, r.body) for r in read_texts(spark, out).collect()}
         assert stored == {(r.pub_date, r.body) for r in bodies}
         assert {r.pub_date.day for r in bodies} == ({4, 5} if rank == 5 else {5})
+
+
+def test_only_texts_with_acts_are_compared_by_capture(spark):
+    # Made-up articles; the latest capture of the first has lost its act.
+    root, day = fresh_dir(spark, "test-articles"), dt.date(2021, 3, 4)
+    rows = [(1, day, dt.datetime(2021, 3, 5), "Nomear ANA."), (1, day, dt.datetime(2021, 3, 6), "Nada a dizer."),
+            (2, day, dt.datetime(2021, 3, 5), "Nomear RUI."), (2, day, dt.datetime(2021, 3, 5), "Nomear RUI."), (3, day, dt.datetime(2021, 3, 5), None)]
+    spark.createDataFrame(rows, "article_id long, pub_date date, captured_at timestamp, fulltext string").write.parquet(root + "/articles.parquet")
+    spark.createDataFrame([(1, "Saúde", "Saúde", 3)], "priority int, regex string, label string, importance int").write.parquet(root + "/label_rules.parquet")
+    acts = digest.attach_parent(spark, root)
+    assert [(r.article_id, r.act_pos) for r in acts.collect()] == [(2, 0)]
+    below = acts._jdf.queryExecution().sparkPlan().toString().split("Join", 1)[1]
+    assert "RLIKE(fulltext" in below
