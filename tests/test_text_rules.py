@@ -140,11 +140,19 @@ def test_topic_hashtag_and_trailer(spark):
 
 @pytest.mark.parametrize("pattern,expected", [
     (r",?\s*(?:c[oó]digo\s*)?das [1-6],?", "das [1-6],?"), (r"(?:a\)?b)?c", r"(?:a\)?b)?c"), (r"[.-]*?x+", "x+"), ("a|b?c", "a|b?c"), (r"\s*+a", r"\s*+a"), ("ab?c", "ab?c"),
+    (r",?\s*\W(csp)\W,?", r"(csp)\W,?"), (r"\W+a", r"\W+a"), (r"\Wa|b", "a|b"),
 ])
 def test_only_the_required_part_is_searched_first(pattern, expected):
     assert T.required_part(pattern) == expected
 
 
+@pytest.mark.parametrize("text,expected", [
+    ("Simone e xcsp", "Simone e xcsp"), ("Simone e CSP. Fim", "Simone e (CSP) Fim"), ("FPE 101.4 e fcpe-101.2, da", " (FCPE 4) e (FCPE 2) da"), ("", ""), (None, None),
+])
+def test_rank_codes_need_their_borders(spark, text, expected):
+    assert one(spark, T.standardize_ranks, text) == expected
+
+
 def test_rank_codes_after_long_gaps(spark):
     """A long gap without a code takes no time that grows with the cube of its length."""
     text, start = "Chefe" + " " * 4000 + "da Seção", time.monotonic()
