simplify_by_act_type: conjugate the verbs of an act once

Symptom: simplify_by_act_type still took 569 JVM CPU seconds for a GB of article files.
Evidence: The phrase rewrite reads its text several times, to find the act's verb and to rewrite it. The plan repeated the four verb replacements in each of these places.
Fix: The verbs are conjugated in a projection of their own, as the cleaning of acts does already.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 653 -> 562 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 42 -> 36 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3225 -> 2381 s, shuffle 3.10 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 78 -> 50 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 739 -> 548 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 49 -> 36 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -93,8 +93,11 @@ def drop_low_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def simplify_by_act_type(spark: SparkSession, root: str) -> DataFrame:
-    a = acts(spark, root)
-    return a.select(*KEY, T.simplify_by_act_type(T.conjugate_verbs(F.col("text"))).alias("text"), "act_pos")
+    """Acts with their verbs conjugated and their phrases shortened.  The
+    verbs have a projection of their own, so that they are conjugated once
+    however often the next step reads the text."""
+    a = acts(spark, root).withColumn("text", T.conjugate_verbs(F.col("text")))
+    return a.select(*KEY, T.simplify_by_act_type(F.col("text")).alias("text"), "act_pos")
 
 
 def clean_acts(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from actaflow.operators.articles import current_articles, relevant
 from actaflow.operators.classify import classify_first_match, collect_rules
 from actaflow.operators.dates import day_from_text
 from actaflow.plans import digest, posts
+from actaflow.plans.articles import simplify_by_act_type
 from actaflow.sources.csvio import csv_roundtrip
 from actaflow.sources.rules import load_rules_csv
 from actaflow.sources.strictjson import json_object
@@ -155,3 +156,13 @@ def test_only_texts_with_acts_are_compared_by_capture(spark):
     assert [(r.article_id, r.act_pos) for r in acts.collect()] == [(2, 0)]
     below = acts._jdf.queryExecution().sparkPlan().toString().split("Join", 1)[1]
     assert "RLIKE(fulltext" in below
+
+
+def test_verbs_are_conjugated_once(spark):
+    # Made-up articles.
+    root = fresh_dir(spark, "test-articles")
+    rows = [(1, dt.datetime(2021, 3, 5), "Nomear ANA para exercer o cargo de chefe. Exonerar RUI do cargo em comissão de chefe."), (2, dt.datetime(2021, 3, 5), None)]
+    spark.createDataFrame(rows, "article_id long, captured_at timestamp, fulltext string").write.parquet(root + "/articles.parquet")
+    acts = simplify_by_act_type(spark, root)
+    assert sorted((r.act_pos, r.text) for r in acts.collect()) == [(0, "Nomeia ANA chefe."), (1, "Exonera RUI do cargo de chefe.")]
+    assert acts._jdf.queryExecution().optimizedPlan().toString().count("exonerar ?") == 1
